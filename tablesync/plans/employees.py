@@ -211,3 +211,69 @@ def replay_runs(spark: SparkSession, folder: str, job_name: str = "emp_filter_de
     for o in outputs[1:]:
         out = out.unionByName(o)
     return out.select(*cols)
+
+
+# Reference SQL (DuckDB dialect, one view per table) stating what the
+# employees queries above return with their default parameters.
+
+def _piece_sql(text: str) -> str:
+    return f"length({text})::VARCHAR || ':' || {text}"
+
+
+EMPLOYEES_FINGERPRINTS_SQL = (
+    "SELECT DISTINCT emp_no, birth_date, sha256("
+    + _piece_sql("CAST(emp_no AS VARCHAR)")
+    + " || "
+    + _piece_sql("strftime(birth_date, '%Y-%m-%d')")
+    + ") AS key_hash FROM employees_loaded"
+)
+
+_SAME_ROW = " AND ".join(f"l.{c} IS NOT DISTINCT FROM e.{c}" for c in EMPLOYEE_COLUMNS)
+
+EMPLOYEES_SKIPPED_CHANGES_SQL = f"""
+SELECT e.* FROM employees e
+WHERE EXISTS (SELECT 1 FROM employees_loaded l WHERE l.emp_no = e.emp_no)
+  AND NOT EXISTS (SELECT 1 FROM employees_loaded l WHERE {_SAME_ROW})
+"""
+
+EMPLOYEES_FULL_SQL = "SELECT * FROM employees"
+
+EMPLOYEES_SQL_APPEND_SQL = "SELECT * FROM employees WHERE emp_no >= 15000"
+
+EMPLOYEES_SQL_DELTA_SQL = """
+SELECT e.* FROM employees e WHERE e.emp_no >= 15000 AND NOT EXISTS (
+  SELECT 1 FROM employees_loaded l
+  WHERE l.emp_no IS NOT DISTINCT FROM e.emp_no AND l.birth_date IS NOT DISTINCT FROM e.birth_date)
+"""
+
+EMPLOYEES_FILTERED_DELTA_SQL = """
+SELECT e.*, DATE '2024-12-31' AS load_date, 'b-filtered' AS load_batch FROM employees e
+WHERE e.emp_no > 18000 AND NOT EXISTS (SELECT 1 FROM employees_loaded l WHERE l.emp_no = e.emp_no)
+"""
+
+EMPLOYEES_ROW_DELTA_SQL = f"""
+SELECT e.* FROM employees e WHERE NOT EXISTS (SELECT 1 FROM employees_loaded l WHERE {_SAME_ROW})
+"""
+
+EMPLOYEES_RENAMED_SQL = (
+    "SELECT emp_no, birth_date, first_name AS last_name, last_name AS first_name, gender, hire_date "
+    "FROM employees"
+)
+
+EMPLOYEES_CAST_FIRST_SQL = """
+SELECT TRY_CAST(e.emp_no AS INTEGER) AS emp_no, e.birth_date, e.first_name, e.last_name, e.gender, e.hire_date
+FROM employees e WHERE e.emp_no >= 15000 AND NOT EXISTS (
+  SELECT 1 FROM employees_loaded l
+  WHERE l.emp_no IS NOT DISTINCT FROM TRY_CAST(e.emp_no AS INTEGER)
+    AND l.birth_date IS NOT DISTINCT FROM e.birth_date)
+"""
+
+EMPLOYEES_RUN_METADATA_SQL = """
+WITH run AS (SELECT min(run_id) AS run_id FROM run_vars WHERE job_name = 'emp_filter_delta'),
+vals AS (
+  SELECT var_name, arg_max(var_value, set_at) AS value FROM run_vars
+  WHERE job_name = 'emp_filter_delta' AND run_id = (SELECT run_id FROM run) GROUP BY var_name)
+SELECT e.*, (SELECT value FROM vals WHERE var_name = 'extract_date') AS load_date,
+       (SELECT value FROM vals WHERE var_name = 'batch_id') AS load_batch
+FROM employees e
+"""

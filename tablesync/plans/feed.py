@@ -271,3 +271,81 @@ def new_keys_estimate(spark: SparkSession, folder: str, rsd: float = 0.01) -> Da
         .alias("new_keys_estimate"),
         F.approx_count_distinct("keycol", rsd).cast("double").alias("feed_keys_estimate"),
     )
+
+
+# Reference SQL (DuckDB dialect, one view per table) stating what the feed
+# queries above return; the tests compare each query with its statement.
+
+def _piece_sql(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL THEN '~' ELSE length({col})::VARCHAR || ':' || {col} END"
+
+
+FEED_ROW_HASH_SQL = (
+    "SELECT keycol, valuecol, src_timestamp, src_date, extract_date, row_hash, "
+    "sha256(" + " || ".join(_piece_sql(c) for c in HASHED) + ") AS new_hash FROM employee_feed"
+)
+
+FEED_FINGERPRINTS_SQL = "SELECT DISTINCT keycol, row_hash FROM feed_loaded"
+
+FEED_ROW_DELTA_SQL = """
+SELECT f.* FROM employee_feed f WHERE NOT EXISTS (
+  SELECT 1 FROM feed_loaded l
+  WHERE l.keycol IS NOT DISTINCT FROM f.keycol AND l.valuecol IS NOT DISTINCT FROM f.valuecol
+    AND l.src_timestamp IS NOT DISTINCT FROM f.src_timestamp AND l.src_date IS NOT DISTINCT FROM f.src_date
+    AND l.row_hash IS NOT DISTINCT FROM f.row_hash)
+"""
+
+FEED_CAST_VALUES_SQL = r"""
+SELECT keycol,
+  TRY_CAST(NULLIF(regexp_extract(valuecol, '^[ \t\n\r\f\v]*([+-]?[0-9]+)[ \t\n\r\f\v]*$', 1), '') AS INTEGER) AS VALUECOL,
+  src_timestamp, src_date,
+  CASE WHEN regexp_full_match(extract_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(extract_date AS DATE) END AS Extract_Date,
+  row_hash
+FROM employee_feed
+"""
+
+FEED_PARSE_TIMES_SQL = r"""
+SELECT keycol, valuecol,
+  CASE WHEN regexp_full_match(src_timestamp, '[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+       THEN try_strptime(src_timestamp, '%Y/%m/%d %H:%M:%S') END AS src_timestamp,
+  CASE WHEN regexp_full_match(src_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+       THEN CAST(try_strptime(src_date, '%d/%m/%Y') AS DATE) END AS src_date,
+  extract_date, row_hash
+FROM employee_feed
+"""
+
+FEED_CONFORM_SQL = (
+    "SELECT keycol, valuecol, src_timestamp, src_date, row_hash, "
+    "CAST(NULL AS TIMESTAMP) AS load_date, CAST(NULL AS BIGINT) AS load_id FROM employee_feed"
+)
+
+FEED_FILTER_PRECEDENCE_SQL = "SELECT * FROM employee_feed WHERE extract_date >= '2024-11-15'"
+
+FEED_SUPPLIED_HASH_SQL = """
+SELECT f.* FROM employee_feed f WHERE NOT EXISTS (
+  SELECT 1 FROM feed_loaded l
+  WHERE l.keycol IS NOT DISTINCT FROM f.keycol AND l.row_hash IS NOT DISTINCT FROM f.row_hash)
+"""
+
+FEED_HASH_ONLY_SQL = """
+SELECT f.* FROM employee_feed f WHERE NOT EXISTS (
+  SELECT 1 FROM feed_loaded l WHERE l.row_hash IS NOT DISTINCT FROM f.row_hash)
+"""
+
+_LATEST_CTE = """
+WITH latest AS (
+  SELECT keycol, row_hash FROM (
+    SELECT keycol, row_hash, row_number() OVER (
+      PARTITION BY keycol ORDER BY load_date DESC NULLS LAST, row_hash ASC NULLS LAST) AS rn
+    FROM feed_loaded) WHERE rn = 1)
+"""
+
+FEED_LATEST_HASH_SQL = _LATEST_CTE + """
+SELECT f.* FROM employee_feed f LEFT JOIN latest l ON l.keycol IS NOT DISTINCT FROM f.keycol
+WHERE l.keycol IS NULL OR l.row_hash IS DISTINCT FROM f.row_hash
+"""
+
+FEED_BY_EXTRACT_DATE_SQL = _LATEST_CTE + """
+SELECT f.* FROM employee_feed f LEFT JOIN latest l ON l.keycol IS NOT DISTINCT FROM f.keycol
+WHERE f.extract_date = '2024-11-15' AND (l.keycol IS NULL OR l.row_hash IS DISTINCT FROM f.row_hash)
+"""

@@ -98,3 +98,19 @@ def orders_from_key(spark: SparkSession, folder: str, min_key: int = 10000) -> D
     read_table(spark, folder, "orders").createOrReplaceTempView("orders")
     sql = ORDERS_FROM_KEY_SQL.rstrip().rstrip(";")
     return spark.sql(sql, args={"min_key": int(min_key)})
+
+
+# Reference SQL (DuckDB dialect, one view per table) for the queries above.
+
+ORDERS_FROM_KEY_ORACLE_SQL = "SELECT * FROM orders WHERE o_orderkey >= 10000"
+
+LINEITEM_COPY_SQL = "SELECT * FROM lineitem"
+
+STAR_MANY_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS data_set, 'loaded' AS status, count(*) AS rows_written FROM {t}" for t in STAR_TABLES
+)
+
+SHARED_TARGET_SQL = (
+    "SELECT 1 AS seq, 'orders' AS data_set, 'loaded' AS status, count(*) AS rows_written FROM orders "
+    "UNION ALL SELECT 2, 'orders', 'loaded', 0"
+)
