@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.operators.changes import anti_join, delta_by_key, delta_by_row, target_fingerprints
+from tablesync.operators.changes import delta_by_row, target_fingerprints
 from tablesync.operators.transforms import audit_columns, audit_pairs
 from tablesync.functions.slots import render
-from tablesync.plans.loads import IncompleteLoadError, LoadJob, load, run_load
+from tablesync.plans.loads import LoadJob, load, run_load
 from tablesync.plans.rules import apply_rules, rules_for_job
 from tablesync.plans.runs import latest_run_values, run_values
-from tablesync.plans.tables import fresh_target, growing_target, read_table, table_path, table_source
+from tablesync.plans.tables import fresh_target, growing_target, read_table, table_source
 from tablesync.sinks import Target
 from tablesync.sources.readers import Source
 

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.encoding import with_row_hash
-from tablesync.operators.changes import anti_join, delta_by_hash, delta_by_row, latest_per_key, target_fingerprints
+from tablesync.operators.changes import delta_by_hash, delta_by_row, latest_per_key, target_fingerprints
 from tablesync.operators.transforms import (
-    audit_columns,
     audit_pairs,
     cast_columns,
     choose_filter,
@@ -26,9 +25,9 @@ from tablesync.operators.transforms import (
 )
 from tablesync.functions.slots import render
 from tablesync.plans.loads import LoadJob, load, write_rows
-from tablesync.plans.rules import apply_rules, lost_values, rules_for_job
-from tablesync.plans.tables import fresh_target, growing_target, read_table, table_path, table_source
-from tablesync.sinks import Target
+from tablesync.plans.rules import lost_values, rules_for_job
+from tablesync.plans.tables import fresh_target, growing_target, read_table, table_source
+from tablesync.sinks import Target, write
 from tablesync.sources.landed import lines_under, parse_lines, quarantine_lines
 from tablesync.sources.readers import Source
 
@@ -175,8 +174,14 @@ def function_load(spark: SparkSession, folder: str, function_call: str, extract_
 
 
 def landed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid data lines of each landed file's latest landing."""
-    return parse_lines(read_table(spark, folder, "landed_files"))
+    """Valid data lines of each landed file's latest landing.
+
+    Malformed lines are written to a ``landed_quarantine`` table with their
+    path, line number, text and field count.
+    """
+    lines = read_table(spark, folder, "landed_files")
+    write(quarantine_lines(lines), fresh_target(spark, "landed_quarantine"), "append")
+    return parse_lines(lines)
 
 
 def landed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,22 +238,50 @@ def typed_losses(spark: SparkSession, folder: str) -> DataFrame:
     return lost_values(feed(spark, folder), rules, ["keycol", "extract_date", "row_hash"])
 
 
+def finished_days(spark: SparkSession, progress: str) -> set[_dt.date]:
+    """Days a backfill recorded as finished (one small row per day)."""
+    try:
+        rows = spark.read.parquet(progress).select("day").collect()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return set()
+        raise
+    return {r["day"] for r in rows}
+
+
 def backfill(
     spark: SparkSession,
     folder: str,
     first_day: str = "2024-11-01",
     last_day: str = "2024-11-07",
+    target: Target | None = None,
+    progress: str | None = None,
 ) -> DataFrame:
-    """Load a range of extract days one by one, each day seeing earlier days' appends."""
-    target = growing_target(spark, folder, "feed_loaded")
+    """Load a range of extract days one by one, each day seeing earlier days' appends.
+
+    Every finished day is recorded in ``progress`` (by default a folder
+    ``_backfill_days`` inside the target, which table scans ignore).  A
+    rerun, or a resume after a stop, starts at the first day not recorded,
+    so running a range again appends nothing and a range split into
+    consecutive runs appends the same rows.  Returns the rows this call
+    appended, with ``load_day``.
+    """
+    target = target or growing_target(spark, folder, "feed_loaded")
+    progress = progress or f"{target.path}/_backfill_days"
+    done = finished_days(spark, progress)
     start = _dt.date.fromisoformat(first_day)
     end = _dt.date.fromisoformat(last_day)
     outputs = []
     day = start
     while day <= end:
-        rows = by_extract_date_load(spark, folder, day.isoformat(), target=target)
-        outputs.append(rows.withColumn("load_day", F.lit(day)))
+        if day not in done:
+            rows = by_extract_date_load(spark, folder, day.isoformat(), target=target)
+            outputs.append(rows.withColumn("load_day", F.lit(day)))
+            spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress)
         day += _dt.timedelta(days=1)
+    if not outputs:
+        empty = feed(spark, folder).limit(0).select(*FEED_COLUMNS)
+        return empty.withColumn("load_day", F.lit(None).cast("date"))
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tablesync.operators.changes import anti_join, delta_by_hash, latest_per_key, target_fingerprints
 from tablesync.operators.transforms import conform_to_target
-from tablesync.sources.landed import FEED_COLUMNS, choose_landing, parse_lines, quarantine_lines
+from tablesync.sources.landed import choose_landing, parse_lines, quarantine_lines
 
 BATCH = "batch_id"
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablesync.functions.encoding import with_row_hash
 from tablesync.functions.slots import UnboundSlotError, render, to_sql_parameters
