@@ -179,3 +179,15 @@ def test_streams_equal_their_batch_forms(spark, sf):
     latest = star.latest_event(spark, sf).select("user_id", "ts", "event_id")
     state = streams.events_latest_stream(spark, sf).select("user_id", "ts", "event_id")
     assert sorted(state.collect(), key=str) == sorted(latest.collect(), key=str)
+
+
+def test_jobs_run_by_name_report_each_dataset(spark, sf):
+    star_report = {r.data_set: r for r in jobs.run_by_name(spark, sf, "star_many").collect()}
+    assert len(star_report) == 7 and all(r.status == "loaded" for r in star_report.values())
+    assert star_report["lineitem"].rows_written == spark.read.parquet(f"{sf}/lineitem.parquet").count()
+    clash = jobs.run_by_name(spark, sf, "emp_row_delta").first()
+    assert clash.status == "failed" and "start_date" in clash.error
+    with pytest.raises(ValueError, match="no_source"):
+        jobs.run_by_name(spark, sf, "bad_no_source")
+    sql_job = jobs.run_by_name(spark, sf, "emp_sql_append").first()
+    assert sql_job.status == "loaded"
