@@ -191,3 +191,18 @@ def test_jobs_run_by_name_report_each_dataset(spark, sf):
         jobs.run_by_name(spark, sf, "bad_no_source")
     sql_job = jobs.run_by_name(spark, sf, "emp_sql_append").first()
     assert sql_job.status == "loaded"
+
+
+def test_delta_load_into_a_database_table(spark, sf):
+    url = "jdbc:derby:memory:loads_test;create=true"
+    opts = {"url": url, "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+            "createTableColumnTypes": "first_name VARCHAR(64), last_name VARCHAR(64), gender VARCHAR(4)"}
+    target = Target(format="jdbc", table="EMP_TARGET", options=opts)
+    src = table_source(sf, "employees")
+    job = LoadJob("to_db", src, target, mode="delta", keys=("emp_no",))
+    first = load(spark, job)
+    assert first.rows_written == spark.read.parquet(f"{sf}/employees.parquet").count()
+    again = load(spark, job)
+    assert again.rows_written == 0
+    back = spark.read.format("jdbc").options(url=url, dbtable="EMP_TARGET").load()
+    assert back.count() == first.rows_written
