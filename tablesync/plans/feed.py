@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.encoding import with_row_hash
-from tablesync.operators.changes import delta_by_hash, delta_by_row, latest_per_key, target_fingerprints
+from tablesync.operators.changes import anti_join, delta_by_hash, delta_by_row, latest_per_key, target_fingerprints
 from tablesync.operators.transforms import (
     audit_pairs,
     cast_columns,
@@ -27,7 +27,8 @@ from tablesync.functions.slots import render
 from tablesync.plans.loads import LoadJob, load, write_rows
 from tablesync.plans.rules import lost_values, rules_for_job
 from tablesync.plans.tables import fresh_target, growing_target, read_table, table_source
-from tablesync.sinks import Target, write
+from tablesync.session import work_dir
+from tablesync.sinks import Target, read_target, write
 from tablesync.sources.landed import lines_under, parse_lines, quarantine_lines
 from tablesync.sources.readers import Source
 
@@ -259,9 +260,12 @@ def backfill(
 ) -> DataFrame:
     """Load a range of extract days one by one, each day seeing earlier days' appends.
 
-    Every finished day is recorded in ``progress`` (by default a folder
-    ``_backfill_days`` inside the target, which table scans ignore).  A
-    rerun, or a resume after a stop, starts at the first day not recorded,
+    The target's latest version per key is computed once and then carried
+    from day to day as a checkpointed state of one row per key, so a day
+    costs a pass over that day's rows and the key state, not over the whole
+    history.  Every finished day is recorded in ``progress`` (by default a
+    folder ``_backfill_days`` inside the target, which table scans ignore);
+    a rerun, or a resume after a stop, starts at the first day not recorded,
     so running a range again appends nothing and a range split into
     consecutive runs appends the same rows.  Returns the rows this call
     appended, with ``load_day``.
@@ -271,17 +275,37 @@ def backfill(
     done = finished_days(spark, progress)
     start = _dt.date.fromisoformat(first_day)
     end = _dt.date.fromisoformat(last_day)
-    outputs = []
-    day = start
-    while day <= end:
-        if day not in done:
-            rows = by_extract_date_load(spark, folder, day.isoformat(), target=target)
-            outputs.append(rows.withColumn("load_day", F.lit(day)))
-            spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress)
-        day += _dt.timedelta(days=1)
-    if not outputs:
+    days = [start + _dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    days = [d for d in days if d not in done]
+    if not days:
         empty = feed(spark, folder).limit(0).select(*FEED_COLUMNS)
         return empty.withColumn("load_day", F.lit(None).cast("date"))
+    job_row = _job_row(spark, folder, "feed_by_extract_date")
+    predicate = choose_filter(job_row["extract_filter"], job_row["filter_clause"])
+    loaded = read_target(spark, target)
+    assert loaded is not None
+    work_dir(spark)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(
+            rows, ["keycol"], [rows["load_date"].desc_nulls_last(), rows["row_hash"].asc_nulls_last()]
+        ).select("keycol", "row_hash", "load_date")
+
+    state = latest(loaded.select("keycol", "row_hash", "load_date")).checkpoint(eager=True)
+    top = loaded.agg(F.max("load_date").alias("d"), F.max("load_id").alias("i")).first()
+    stamp, batch = top["d"], top["i"] or 0
+    outputs = []
+    for day in days:
+        rows = extract_filter(feed(spark, folder), predicate, {"extract_date": day.isoformat()})
+        new = anti_join(rows, state, ["keycol", "row_hash"]).checkpoint(eager=True)
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        stamp = max(now, stamp + _dt.timedelta(seconds=1)) if stamp else now
+        batch += 1
+        stamped = new.withColumns({"load_date": F.lit(stamp).cast("timestamp_ntz"), "load_id": F.lit(batch).cast("bigint")})
+        write(conform_to_target(stamped, loaded.schema), target, "append")
+        state = latest(state.unionByName(stamped.select("keycol", "row_hash", "load_date"))).checkpoint(eager=True)
+        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress)
+        outputs.append(new.select(*FEED_COLUMNS).withColumn("load_day", F.lit(day)))
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)
