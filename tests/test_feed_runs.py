@@ -64,3 +64,22 @@ def test_landed_stream_parses_each_path_at_its_first_landing(spark, sf):
     batch = parse_lines(lines, latest=False)
     stream = streams.landed_files_ingest_stream(spark, sf)
     assert sorted(stream.collect(), key=str) == sorted(batch.collect(), key=str)
+
+
+def test_hash_stream_restart_neither_loses_nor_repeats(spark, sf):
+    from tablesync.session import new_run_dir
+    from tablesync.streaming.loads import append_stream, hash_delta_stream, read_batches
+
+    loaded = spark.read.parquet(f"{sf}/feed_loaded.parquet")
+    run = new_run_dir(spark, "restart-stream")
+
+    def once():
+        stream = streams.table_stream(spark, sf, "employee_feed")
+        new = hash_delta_stream(stream, loaded, ["keycol"], "row_hash")
+        append_stream(new, loaded.schema, f"{run}/rows", f"{run}/checkpoint")
+        return read_batches(spark, f"{run}/rows", loaded.schema).select("keycol", "row_hash").collect()
+
+    first = once()
+    second = once()
+    assert sorted(first, key=str) == sorted(second, key=str)
+    assert len({(r.keycol, r.row_hash) for r in second}) == len(second)
