@@ -213,7 +213,7 @@ def replay_runs(spark: SparkSession, folder: str, job_name: str = "emp_filter_de
     return out.select(*cols)
 
 
-# Reference SQL (DuckDB dialect, one view per table) stating what the
+# Expected-result SQL (DuckDB dialect, one view per table) stating what the
 # employees queries above return with their default parameters.
 
 def _piece_sql(text: str) -> str:

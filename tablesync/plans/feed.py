@@ -330,7 +330,7 @@ def new_keys_estimate(spark: SparkSession, folder: str, rsd: float = 0.01) -> Da
     )
 
 
-# Reference SQL (DuckDB dialect, one view per table) stating what the feed
+# Expected-result SQL (DuckDB dialect, one view per table) stating what the feed
 # queries above return; the tests compare each query with its statement.
 
 def _piece_sql(col: str) -> str:

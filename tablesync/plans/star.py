@@ -100,7 +100,7 @@ def orders_from_key(spark: SparkSession, folder: str, min_key: int = 10000) -> D
     return spark.sql(sql, args={"min_key": int(min_key)})
 
 
-# Reference SQL (DuckDB dialect, one view per table) for the queries above.
+# Expected-result SQL (DuckDB dialect, one view per table) for the queries above.
 
 ORDERS_FROM_KEY_ORACLE_SQL = "SELECT * FROM orders WHERE o_orderkey >= 10000"
 

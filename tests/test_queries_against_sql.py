@@ -1,4 +1,4 @@
-"""Every query that has a reference SQL statement returns exactly its rows."""
+"""Every query that has an expected-result SQL statement returns exactly its rows."""
 
 from __future__ import annotations
 
