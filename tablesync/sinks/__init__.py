@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +66,6 @@ def _is_missing(err: Exception) -> bool:
         "TABLE_OR_VIEW_NOT_FOUND",
         "does not exist",
         "doesn't exist",
-        "not found",
         "42X05",
         "42P01",
         "42S02",
@@ -105,9 +103,6 @@ def read_target(spark: SparkSession, target: Target) -> DataFrame | None:
         frames.append(spark.read.format(target.format).load(extra))
     try:
         frames.append(_read_one(spark, target, target.path))
-    except AnalysisException as err:
-        if not _is_missing(err):
-            raise
     except Exception as err:
         if not _is_missing(err):
             raise
