@@ -6,7 +6,7 @@ window over it also starts in a document with a smaller id.
 1. Each task sketches its windows; the sketches are merged block by block into
    a count-min table, which never counts too low.  Only one bit for each cell,
    "two or more", is sent on.
-2. Windows whose every cell has that bit are grouped exactly, by 128-bit
+2. Windows whose every cell has that bit are grouped exactly, by 96-bit
    fingerprints.  Windows that occur once by the sketch can't repeat, so none is lost.
 
 The table has about four cells for each word, up to ``max_cells``.  Beyond that
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.tables import read_table
+from tablesync.llm.tables import read_table, saved
 from tablesync.llm.words import Words, pieces, runs, whole_runs
 
 WINDOW = 13
@@ -124,18 +124,17 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 <
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(prints.view(np.int64)),
-                    pa.array(other.view(np.int64)),
+                    pa.array((other >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                     pa.array(ids, pa.int64()),
                     pa.array((at - words.first[owner]).astype(np.int32)),
                 ],
                 ["a", "b", "doc_id", "at"],
             )
 
-    found = docs.select("doc_id", "text").mapInArrow(suspects, "a long, b long, doc_id long, at int")
-    first = found.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    first = first.where("first < last").select("a", "b", "first")
+    found = docs.select("doc_id", "text").mapInArrow(suspects, "a long, b int, doc_id long, at int")
+    first = found.groupBy("a", "b").agg(F.min("doc_id").alias("first"))
     later = found.join(first, ["a", "b"]).where("doc_id > first")
-    return later.groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
+    return saved(later.groupBy("doc_id").agg(F.collect_list("at").alias("starts")), "repeated-windows")
 
 
 def without_repeats(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 << 31) -> DataFrame:
