@@ -172,11 +172,14 @@ def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def near_links(docs: DataFrame, similarity: float, length: int, bands: int, rows: int) -> DataFrame:
-    """``a, b``: links that join all texts of ``docs`` with at least this similarity and a bucket in common."""
+def near_links(docs: DataFrame, ids: DataFrame, similarity: float, length: int, bands: int, rows: int) -> DataFrame:
+    """``a, b``: links that join the texts of ``ids`` with at least this similarity and a bucket in common.
+
+    Buckets are made straight from the scan of ``docs``; only their short rows are shuffled to pick ``ids``.
+    """
     spark = docs.sparkSession
     idf = spark.sparkContext.broadcast(shingle_weights(docs, length))
-    rows_of = saved(buckets(docs, idf, length, bands, rows), "near-buckets")
+    rows_of = saved(buckets(docs, idf, length, bands, rows).join(ids, "doc_id", "left_semi"), "near-buckets")
     # Buckets with the same members need only one of them.
     groups = rows_of.groupBy("bucket").agg(
         F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members")
@@ -224,8 +227,7 @@ def near_duplicate_classes(
     keyed = docs.select("doc_id", F.coalesce(F.sha2("text", 256), F.col("doc_id").cast("string")).alias("key"))
     same = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     keyed = saved(keyed.join(same, "key").select("doc_id", "first", "copies"), "near-texts")
-    once = docs.join(keyed.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
-    links = near_links(once.dropDuplicates(["doc_id"]), similarity, length, bands, rows)
+    links = near_links(docs, keyed.where("doc_id = first").select("doc_id"), similarity, length, bands, rows)
     classes = components(links).select(F.col("node").alias("first"), "component")
     return keyed.join(classes, "first", "left").select(
         "doc_id", F.coalesce("component", "first").alias("class_id"), "copies"
