@@ -32,11 +32,10 @@ def _utc_timestamp_text(c: Column) -> Column:
         F.year(day),
         F.month(day),
         F.dayofmonth(day),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0),
+        F.floor(in_day / F.lit(3_600_000_000)).cast("int"),
+        F.floor(in_day / F.lit(60_000_000)).cast("int") % 60,
+        ((in_day % F.lit(60_000_000)).cast("decimal(10,0)") / F.lit(1_000_000)).cast("decimal(8,6)"),
     )
-    wall = F.timestampadd("MICROSECOND", in_day, wall)
     return F.date_format(wall, TIMESTAMP_TEXT)
 
 

@@ -56,7 +56,7 @@ def pattern_regex(fmt: str) -> str | None:
             parts.append(f"([0-9]{{{width}}})")
         else:
             parts.append(re.escape(chr(width)))
-    return "^" + "".join(parts) + "$"
+    return r"\A" + "".join(parts) + r"\z"
 
 
 def _field(c: Column, regex: str, fields: list[tuple[str, int]], letter: str, default: int) -> Column:
@@ -104,7 +104,7 @@ def parse_datetime(c: Column, fmt: str, kind: str) -> Column:
         value = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     else:
         value = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when(ok, value)
+    return F.when(ok & (second < 60), value)
 
 
 def parse_integer(c: Column, dtype: T.DataType) -> Column:

@@ -58,18 +58,24 @@ def _real(df: DataFrame, name: str) -> T.StructField:
     raise ValueError(f"unknown column {name!r}; columns are {df.columns}")
 
 
-def null_safe_keys(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+def null_safe_keys(df: DataFrame, columns: Sequence[str], wall_times: Sequence[bool] = ()) -> list[Column]:
     """Plain-equality join keys that make NULL equal NULL.
 
     Each column becomes ``coalesce(c, default)`` plus ``c IS NULL``.  Types
-    without a simple default (arrays, maps, structs, zoned timestamps) are
-    compared through the SHA-256 of their canonical text instead.
+    without a simple default (arrays, maps, structs) are compared through the
+    SHA-256 of their canonical text instead.  Zoned timestamps compare as
+    instants, or as wall times of the session zone where ``wall_times`` says
+    that the other side has no zone.
     """
     keys: list[Column] = []
-    for name in columns:
+    for i, name in enumerate(columns):
         f = _real(df, name)
         c = df[f"`{f.name}`"]
         default = _default(f.dataType)
+        if isinstance(f.dataType, T.TimestampType):
+            wall = i < len(wall_times) and wall_times[i]
+            c = c.cast("timestamp_ntz") if wall else F.unix_micros(c)
+            default = _default(T.TimestampNTZType() if wall else T.LongType())
         if default is None:
             keys.append(hash_columns(df, [f.name]))
             continue
@@ -93,8 +99,13 @@ def anti_join(
     target_columns = list(target_columns or source_columns)
     if len(target_columns) != len(source_columns):
         raise ValueError("source and target comparison columns differ in number")
-    src_keys = null_safe_keys(source, source_columns)
-    tgt_keys = null_safe_keys(target, target_columns)
+    kinds = [
+        {type(_real(source, s).dataType), type(_real(target, t).dataType)}
+        for s, t in zip(source_columns, target_columns)
+    ]
+    wall_times = [T.TimestampNTZType in k for k in kinds]
+    src_keys = null_safe_keys(source, source_columns, wall_times)
+    tgt_keys = null_safe_keys(target, target_columns, wall_times)
     names = [f"{_KEY}{i}" for i in range(len(src_keys))]
     left = source.select("*", *[k.alias(n) for k, n in zip(src_keys, names)])
     right = target.select(*[k.alias(n) for k, n in zip(tgt_keys, names)]).distinct()

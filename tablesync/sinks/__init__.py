@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,18 +60,28 @@ class Target:
         return self.table or self.path or "?"
 
 
+#: Spark's error conditions for a table or folder that isn't there, or a folder without files.
+MISSING_CONDITIONS = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+#: Databases' SQL states for an unknown table.
+MISSING_STATES = {"42X05", "42P01", "42S02"}
+
+
+def _sql_states(err: Exception) -> set[str]:
+    """SQL states of the Java exceptions behind ``err``."""
+    cause = getattr(err, "java_exception", None) or getattr(err, "_origin", None)
+    found = set()
+    while cause is not None:
+        try:
+            found.add(str(cause.getSQLState()))
+        except Exception:  # not a database's exception
+            pass
+        cause = cause.getCause()
+    return found
+
+
 def _is_missing(err: Exception) -> bool:
-    text = str(err)
-    markers = (
-        "PATH_NOT_FOUND",
-        "TABLE_OR_VIEW_NOT_FOUND",
-        "does not exist",
-        "doesn't exist",
-        "42X05",
-        "42P01",
-        "42S02",
-    )
-    return any(m in text for m in markers)
+    condition = err.getCondition() if isinstance(err, PySparkException) else None
+    return (condition or "").split(".")[0] in MISSING_CONDITIONS or bool(_sql_states(err) & MISSING_STATES)
 
 
 def _read_one(spark: SparkSession, target: Target, path: str | None) -> DataFrame:

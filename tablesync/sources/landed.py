@@ -5,9 +5,9 @@ different sizes.  The input is a table of lines ``(file_path, line_no, line,
 landed_at)``; this module picks one landing per file, cleans each line, splits
 it into fields and separates well-formed rows from malformed ones.
 
-Everything is built-in Spark expressions: the field splitter is a regular
-expression that splits at commas outside double quotes, decided by the parity
-of the quotes after each comma, so no line is sent to Python.
+Everything is built-in Spark expressions: a line is cut at its double quotes,
+and commas in every other part, which lie outside quotes, separate fields.  That
+reads each line once, and no line is sent to Python.
 
 Scale: the landing chosen per file is a small aggregate (one row per file)
 that is semi-joined back onto the lines.  A file holding a large share of all
@@ -26,10 +26,8 @@ from tablesync.sources.paths import dataset_path
 
 FEED_COLUMNS = ("keycol", "valuecol", "src_timestamp", "src_date", "row_hash")
 
-# Split at commas followed by an even (or, when the line has an odd number of
-# quotes, odd) number of quotes: those are the commas outside quoted fields.
-_SPLIT_EVEN = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-_SPLIT_ODD = r',(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*\z)'
+# Stands for a comma between fields; control characters that no export holds in this order.
+_BETWEEN = "\u0001\u0002\u0001"
 
 
 def choose_landing(lines: DataFrame, latest: bool = True) -> DataFrame:
@@ -48,10 +46,11 @@ def clean_line(line: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Fields of a CSV line as an array; quotes removed, empty fields NULL."""
-    quotes = F.length(text) - F.length(F.regexp_replace(text, '"', ""))
-    raw = F.when(quotes % 2 == 0, F.split(text, _SPLIT_EVEN, -1)).otherwise(
-        F.split(text, _SPLIT_ODD, -1)
+    parts = F.transform(
+        F.split(text, '"', -1),
+        lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit(_BETWEEN))).otherwise(part),
     )
+    raw = F.split(F.array_join(parts, '"'), _BETWEEN, -1)
 
     def unquote(f: Column) -> Column:
         inner = F.regexp_extract(f, r'(?s)^"(.*)"$', 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.plans.tables import read_table
+from tablesync.plans.tables import read_table, table_path
 from tablesync.session import new_run_dir
 from tablesync.sources.landed import FEED_COLUMNS
 from tablesync.streaming.loads import (
@@ -21,13 +21,14 @@ from tablesync.streaming.loads import (
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Table ``name`` of ``folder`` read as a stream of its files."""
+    """Table ``name`` of ``folder``, a file or a folder of files, read as a stream."""
     schema = read_table(spark, folder, name).schema
+    # A plain path must be a folder; a pattern, which matches this path alone, may be a file as well.
+    pattern = table_path(folder, name)[:-1] + "[t]"
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(pattern)
     )
 
 

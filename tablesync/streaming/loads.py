@@ -118,19 +118,25 @@ def latest_hash_stream(
 def landed_files_stream(
     stream: DataFrame, out_path: str, quarantine_path: str, registry_path: str, checkpoint: str
 ) -> None:
-    """Parse each landed file once, at its earliest landing; quarantine bad lines."""
+    """Parse each landed file once, at the first landing seen; quarantine bad lines.
+
+    The registry holds every line taken, so the lines of a landing may come in
+    any number of batches, and later landings of the same path are left alone.
+    """
     spark = stream.sparkSession
-    registry_schema = T.StructType([T.StructField("file_path", T.StringType())])
+    registry_schema = stream.select("file_path", "landed_at", "line_no").schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = _batches_before(spark, registry_path, batch_id, registry_schema)
-        fresh = batch.join(seen, "file_path", "left_anti")
+        known = seen.groupBy("file_path").agg(F.min("landed_at").alias("taken_at"))
+        same = batch.join(known, "file_path", "left").where("taken_at is null or landed_at = taken_at")
+        fresh = same.drop("taken_at").join(seen, ["file_path", "landed_at", "line_no"], "left_anti")
         first = choose_landing(fresh, latest=False)
         first = first.persist()
         try:
             _write_batch(parse_lines(first), out_path, batch_id)
             _write_batch(quarantine_lines(first), quarantine_path, batch_id)
-            _write_batch(first.select("file_path").distinct(), registry_path, batch_id)
+            _write_batch(first.select("file_path", "landed_at", "line_no"), registry_path, batch_id)
         finally:
             first.unpersist()
 
