@@ -26,6 +26,8 @@ BRACE_SLOT = r"\{\{\s*([A-Za-z_][A-Za-z0-9_]*)\s*\}\}"
 _HASH_RE = re.compile(HASH_SLOT)
 _BRACE_RE = re.compile(BRACE_SLOT)
 _ANY_SLOT = f"{HASH_SLOT}|{BRACE_SLOT}"
+#: Quoted text in Spark SQL, in which a backslash or a doubled quote keeps a quote inside.
+_LITERAL_RE = re.compile(r"""'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*\"""", re.DOTALL)
 
 
 class UnboundSlotError(ValueError):
@@ -67,28 +69,42 @@ def to_sql_parameters(
 ) -> tuple[str, dict[str, object]]:
     """Rewrite slots as ``:name`` markers and return the values to bind.
 
-    A slot written inside quotes, ``'#name#'``, becomes one string marker.
-    Unquoted slots bind numbers when the value text is a number, else text.
+    Slots inside quotes stand for text: ``'#name#'`` becomes one marker, and
+    ``'#name#%'`` the marker joined with the rest.  Other slots bind numbers
+    when the value text is a number, else text.
     """
     missing = [n for n in slot_names(text, braces) if n not in values]
     if missing:
         raise UnboundSlotError(missing, text)
+    slot = re.compile(_ANY_SLOT if braces else HASH_SLOT)
     args: dict[str, object] = {}
 
-    def quoted(m: re.Match) -> str:
-        name = m.group(1)
-        args[name] = str(values[name])
+    def bound(m: re.Match, convert) -> str:
+        name = next(g for g in m.groups() if g)
+        value = convert(values[name])
+        while name in args and (type(args[name]), args[name]) != (type(value), value):
+            name += "_"
+        args[name] = value
         return f":{name}"
 
-    out = re.sub(r"'" + HASH_SLOT + r"'", quoted, text)
+    def outside(part: str) -> str:
+        return slot.sub(lambda m: bound(m, typed_value), part)
 
-    def bare(m: re.Match) -> str:
-        name = m.group(1) or m.group(2)
-        args[name] = typed_value(values[name])
-        return f":{name}"
+    def quoted(literal: str) -> str:
+        quote, inside, at, parts = literal[0], literal[1:-1], 0, []
+        for m in slot.finditer(inside):
+            parts += [quote + inside[at : m.start()] + quote, bound(m, str)]
+            at = m.end()
+        if not parts:
+            return literal
+        parts = [p for p in (*parts, quote + inside[at:] + quote) if p != quote * 2]
+        return parts[0] if len(parts) == 1 else f"concat({', '.join(parts)})"
 
-    out = re.sub(_ANY_SLOT if braces else HASH_SLOT, bare, out)
-    return out, args
+    out, at = "", 0
+    for m in _LITERAL_RE.finditer(text):
+        out += outside(text[at : m.start()]) + quoted(m.group())
+        at = m.end()
+    return out + outside(text[at:]), args
 
 
 def typed_value(value: object) -> object:
@@ -114,18 +130,21 @@ def sql_literal(value: object) -> str:
 
 
 def render_sql_literals(text: str, values: Mapping[str, object], braces: bool = True) -> str:
-    """Fill slots with escaped typed literals (``'#x#'`` keeps its quotes)."""
+    """Fill slots with escaped typed literals; inside quotes, with escaped text."""
     missing = [n for n in slot_names(text, braces) if n not in values]
     if missing:
         raise UnboundSlotError(missing, text)
-    out = re.sub(
-        r"'" + HASH_SLOT + r"'", lambda m: sql_literal(str(values[m.group(1)])), text
-    )
-    return re.sub(
-        _ANY_SLOT if braces else HASH_SLOT,
-        lambda m: sql_literal(typed_value(values[m.group(1) or m.group(2)])),
-        out,
-    )
+    slot = re.compile(_ANY_SLOT if braces else HASH_SLOT)
+
+    def value(m: re.Match) -> object:
+        return values[next(g for g in m.groups() if g)]
+
+    out, at = "", 0
+    for m in re.finditer(r"'(?:[^']|'')*'", text):
+        out += slot.sub(lambda s: sql_literal(typed_value(value(s))), text[at : m.start()])
+        out += slot.sub(lambda s: str(value(s)).replace("'", "''"), m.group())
+        at = m.end()
+    return out + slot.sub(lambda s: sql_literal(typed_value(value(s))), text[at:])
 
 
 def strip_statement_end(sql: str) -> str:

@@ -47,6 +47,7 @@ def extract_filter(
     if predicate is None or not predicate.strip():
         return df
     text, args = to_sql_parameters(predicate, params or {}, braces=False)
+    text = text.replace("{", "{{").replace("}", "}}")  # only {src} is a field of the statement
     spark: SparkSession = df.sparkSession
     return spark.sql(f"SELECT * FROM {{src}} WHERE {text}", args=args, src=df)
 

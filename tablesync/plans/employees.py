@@ -9,17 +9,20 @@ together with it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tablesync.operators.changes import delta_by_row, target_fingerprints
+from tablesync.functions.parsing import parse_integer
+from tablesync.operators.changes import delta_by_key, delta_by_row, target_fingerprints
 from tablesync.operators.transforms import audit_columns, audit_pairs
 from tablesync.functions.slots import render
-from tablesync.plans.loads import LoadJob, load, run_load
+from tablesync.plans.loads import LoadJob, load
 from tablesync.plans.rules import apply_rules, rules_for_job
 from tablesync.plans.runs import latest_run_values, run_values
 from tablesync.plans.tables import fresh_target, growing_target, read_table, table_source
-from tablesync.sinks import Target
+from tablesync.session import work_dir
+from tablesync.sinks import Target, read_target, write
 from tablesync.sources.readers import Source
 
 EMPLOYEE_COLUMNS = ["emp_no", "birth_date", "first_name", "last_name", "gender", "hire_date"]
@@ -170,47 +173,52 @@ def with_run_metadata(spark: SparkSession, folder: str, run_id: int | None = Non
     return audit_columns(read_table(spark, folder, "employees"), filled)
 
 
+def run_thresholds(spark: SparkSession, folder: str, job_name: str) -> DataFrame:
+    """``run_id, threshold, extract_date, batch_id`` of a job's recorded runs; no threshold if it is not an integer."""
+    values = latest_run_values(read_table(spark, folder, "run_vars").where(F.col("job_name") == job_name))
+    named = lambda name: F.max(F.when(F.col("var_name") == name, F.col("var_value")))
+    return values.groupBy("run_id").agg(
+        parse_integer(named("empnoQualifier"), LongType()).alias("threshold"),
+        named("extract_date").try_cast("date").alias("extract_date"),
+        named("batch_id").alias("batch_id"),
+    )
+
+
 def replay_runs(spark: SparkSession, folder: str, job_name: str = "emp_filter_delta") -> DataFrame:
     """Replay a job's recorded runs in run order, each seeing earlier appends.
 
-    A run whose threshold is not an integer fails and appends nothing; the
-    replay goes on.  Output: every appended row with its run_id.
+    An employee the target lacks goes to the first run whose threshold lies below
+    its number, so one comparison with the target serves all runs, and only
+    runs with a lower threshold than every earlier one append anything.  The rows are
+    appended together.  A run whose threshold is not an integer fails and appends
+    nothing; ``replay_outcomes``, written beside the target, has each run's status and rows.
     """
-    runs = latest_run_values(read_table(spark, folder, "run_vars").where(F.col("job_name") == job_name))
-    target = growing_target(spark, folder, "employees_loaded")
-    by_run: dict[int, dict[str, str]] = {}
-    for r in runs.orderBy("run_id").collect():
-        by_run.setdefault(r["run_id"], {})[r["var_name"]] = r["var_value"]
-    outputs = []
-    for run_id in sorted(by_run):
-        values = by_run[run_id]
-        threshold = (values.get("empnoQualifier") or "").strip()
-        if not threshold.lstrip("+-").isdigit():
-            continue
-        job = LoadJob(
-            job_name,
-            table_source(folder, "employees"),
-            target,
-            mode="delta",
-            keys=("emp_no",),
-            filter="emp_no > #empnoQualifier#",
-            audit={
-                "load_date": F.lit(values.get("extract_date")).try_cast("date"),
-                "load_batch": values.get("batch_id"),
-            },
-            params={"empnoQualifier": int(threshold)},
+    runs = run_thresholds(spark, folder, job_name)
+    earlier = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    lowest = F.min("threshold").over(earlier)
+    lower = runs.withColumn("lowest", lowest).where("threshold is not null and (lowest is null or threshold < lowest)")
+    taker = F.lit(None).cast("struct<load_date: date, load_batch: string, run_id: bigint>")
+    for r in lower.orderBy(F.desc("run_id")).collect():
+        run = F.struct(
+            F.lit(r.extract_date).cast("date").alias("load_date"),
+            F.lit(r.batch_id).cast("string").alias("load_batch"),
+            F.lit(r.run_id).cast("bigint").alias("run_id"),
         )
-        result = run_load(spark, job)
-        if result.status == "loaded" and result.rows is not None:
-            outputs.append(result.rows.withColumn("run_id", F.lit(run_id).cast("bigint")))
-    cols = [*EMPLOYEE_COLUMNS, "load_date", "load_batch", "run_id"]
-    if not outputs:
-        empty = read_table(spark, folder, "employees_loaded").limit(0)
-        return empty.withColumn("run_id", F.lit(None).cast("bigint")).select(*cols)
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out.select(*cols)
+        taker = F.when(F.col("emp_no") > r.threshold, run).otherwise(taker)
+    target = growing_target(spark, folder, "employees_loaded")
+    new = delta_by_key(read_table(spark, folder, "employees"), read_target(spark, target), ["emp_no"])
+    taken = new.select(*EMPLOYEE_COLUMNS, taker.alias("run")).where("run is not null")
+    work_dir(spark)
+    rows = taken.select(*EMPLOYEE_COLUMNS, "run.*").checkpoint(eager=True)
+    write(rows.drop("run_id"), target, "append")
+    counts = rows.groupBy("run_id").agg(F.count("*").alias("rows"))
+    outcomes = runs.join(counts, "run_id", "left").select(
+        "run_id",
+        F.when(F.col("threshold").isNull(), "failed").otherwise("loaded").alias("status"),
+        F.when(F.col("threshold").isNotNull(), F.coalesce("rows", F.lit(0))).alias("rows_written"),
+    )
+    write(outcomes, fresh_target(spark, "replay_outcomes"), "append")
+    return rows
 
 
 # Expected-result SQL (DuckDB dialect, one view per table) stating what the

@@ -196,8 +196,12 @@ def files_load(
     base_uri: str = "s3://lz-hr-raw/exports/",
     data_set: str = "employee_feed/",
 ) -> DataFrame:
-    """Load the landed CSV files under ``<base_uri>/<data_set>``, new by (keycol, row_hash)."""
+    """Load the landed CSV files under ``<base_uri>/<data_set>``, new by (keycol, row_hash).
+
+    Malformed lines of these files go to a ``landed_quarantine`` table.
+    """
     lines = lines_under(read_table(spark, folder, "landed_files"), base_uri, data_set)
+    write(quarantine_lines(lines), fresh_target(spark, "landed_quarantine"), "append")
     rows = parse_lines(lines).drop("file_path", "line_no")
     target = growing_target(spark, folder, "feed_loaded")
     loaded = read_table(spark, folder, "feed_loaded")
@@ -217,6 +221,7 @@ def typed_load(spark: SparkSession, folder: str, task_id: str = "task-0001") ->
     """Rename, parse and cast the feed by the cast_rules job's rules, plus run_id.
 
     The typed rows are appended to a new ``feed_typed`` table, which is returned.
+    Values that turned NULL are written beside it, to ``feed_typed_lost``.
     """
     rules = rules_for_job(read_table(spark, folder, "column_rules"), "cast_rules")
     job_row = _job_row(spark, folder, "cast_rules")
@@ -230,6 +235,7 @@ def typed_load(spark: SparkSession, folder: str, task_id: str = "task-0001") ->
         audit=audit,
     )
     load(spark, job)
+    write(typed_losses(spark, folder), fresh_target(spark, "feed_typed_lost"), "append")
     return spark.read.parquet(job.target.path or "")
 
 
@@ -239,15 +245,28 @@ def typed_losses(spark: SparkSession, folder: str) -> DataFrame:
     return lost_values(feed(spark, folder), rules, ["keycol", "extract_date", "row_hash"])
 
 
-def finished_days(spark: SparkSession, progress: str) -> set[_dt.date]:
-    """Days a backfill recorded as finished (one small row per day)."""
+PROGRESS = "day date, load_id bigint, load_date timestamp_ntz, finished boolean"
+
+
+def finished_days(spark: SparkSession, progress: str, loaded: DataFrame) -> set[_dt.date]:
+    """Days that a backfill finished, from its records (two small rows per day).
+
+    A day that was started but not recorded as finished counts if its rows are in
+    ``loaded``: the run stopped between the append and the record.
+    """
     try:
-        rows = spark.read.parquet(progress).select("day").collect()
+        rows = spark.read.schema(PROGRESS).parquet(progress).collect()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return set()
         raise
-    return {r["day"] for r in rows}
+    done = {r.day for r in rows if r.finished}
+    for r in rows:
+        if r.day not in done:
+            own = (F.col("load_id") == r.load_id) & (F.col("load_date") == F.lit(r.load_date).cast("timestamp_ntz"))
+            if loaded.where(own).take(1):
+                done.add(r.day)
+    return done
 
 
 def backfill(
@@ -263,7 +282,7 @@ def backfill(
     The target's latest version per key is computed once and then carried
     from day to day as a checkpointed state of one row per key, so a day
     costs a pass over that day's rows and the key state, not over the whole
-    history.  Every finished day is recorded in ``progress`` (by default a
+    history.  Every started and every finished day is recorded in ``progress`` (by default a
     folder ``_backfill_days`` inside the target, which table scans ignore);
     a rerun, or a resume after a stop, starts at the first day not recorded,
     so running a range again appends nothing and a range split into
@@ -271,8 +290,12 @@ def backfill(
     appended, with ``load_day``.
     """
     target = target or growing_target(spark, folder, "feed_loaded")
+    if not (progress or target.path):
+        raise ValueError("a backfill into a target without a path needs a progress folder")
     progress = progress or f"{target.path}/_backfill_days"
-    done = finished_days(spark, progress)
+    loaded = read_target(spark, target)
+    assert loaded is not None
+    done = finished_days(spark, progress, loaded)
     start = _dt.date.fromisoformat(first_day)
     end = _dt.date.fromisoformat(last_day)
     days = [start + _dt.timedelta(days=i) for i in range((end - start).days + 1)]
@@ -282,8 +305,6 @@ def backfill(
         return empty.withColumn("load_day", F.lit(None).cast("date"))
     job_row = _job_row(spark, folder, "feed_by_extract_date")
     predicate = choose_filter(job_row["extract_filter"], job_row["filter_clause"])
-    loaded = read_target(spark, target)
-    assert loaded is not None
     work_dir(spark)
 
     def latest(rows: DataFrame) -> DataFrame:
@@ -302,9 +323,11 @@ def backfill(
         stamp = max(now, stamp + _dt.timedelta(seconds=1)) if stamp else now
         batch += 1
         stamped = new.withColumns({"load_date": F.lit(stamp).cast("timestamp_ntz"), "load_id": F.lit(batch).cast("bigint")})
+        record = lambda done: spark.createDataFrame([(day, batch, stamp, done)], PROGRESS).write.mode("append").parquet(progress)
+        record(False)
         write(conform_to_target(stamped, loaded.schema), target, "append")
         state = latest(state.unionByName(stamped.select("keycol", "row_hash", "load_date"))).checkpoint(eager=True)
-        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress)
+        record(True)
         outputs.append(new.select(*FEED_COLUMNS).withColumn("load_day", F.lit(day)))
     out = outputs[0]
     for o in outputs[1:]:

@@ -147,6 +147,9 @@ def _run_values(spark: SparkSession, target: DataFrame | None, job: LoadJob) ->
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     for c in job.stamp_columns:
         prev = latest[c] if latest is not None else None
+        if isinstance(prev, int):
+            out[c] = prev + 1
+            continue
         if isinstance(prev, _dt.date) and not isinstance(prev, _dt.datetime):
             prev = _dt.datetime.combine(prev, _dt.time())
         out[c] = max(now, prev + _dt.timedelta(seconds=1)) if prev is not None else now
@@ -172,15 +175,19 @@ def load(spark: SparkSession, job: LoadJob) -> LoadResult:
     return result
 
 
+def _reads_its_target(job: LoadJob) -> bool:
+    """Whether source and target are the same folder or the same table of one database."""
+    source, target = job.source, job.target
+    if source.path and target.path:
+        return source.path.rstrip("/") == target.path.rstrip("/")
+    same_place = source.options.get("url") == target.options.get("url")
+    return bool(source.table and target.table) and same_place and source.table.lower() == target.table.lower() and not (source.path or target.path)
+
+
 def _run(spark: SparkSession, job: LoadJob) -> LoadResult:
     check_job(job)
     mode = normalise_mode(job.mode)
-    if (
-        mode == "overwrite"
-        and job.source.path
-        and job.target.path
-        and job.source.path.rstrip("/") == job.target.path.rstrip("/")
-    ):
+    if mode == "overwrite" and _reads_its_target(job):
         raise ValueError(f"job {job.name}: cannot overwrite the table it reads")
     source = prepare_source(spark, job)
     target = read_target(spark, job.target)

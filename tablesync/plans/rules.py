@@ -113,15 +113,17 @@ def resolve_rules(column_rules: DataFrame, source_columns: DataFrame) -> DataFra
 
     ``source_columns`` has one row per (job_name, column) of the job's
     source.  Matching ignores case; a matched rule whose target name (case
-    ignored) another matched rule of the job also uses is a conflict.
+    ignored) another matched rule of the job also uses is a conflict.  Rules of
+    jobs without a known source give no rows.
     """
-    rules = column_rules.dropDuplicates(["rule_no"])
-    cols = source_columns.select("job_name", F.col("column").alias("matched"), F.lower("column").alias("__m"))
+    known = source_columns.select("job_name").distinct()
+    rules = column_rules.dropDuplicates(["rule_no"]).join(known, "job_name", "left_semi")
+    cols = source_columns.select(F.col("job_name").alias("__job"), F.col("column").alias("matched"), F.lower("column").alias("__m"))
     joined = rules.join(
         cols,
-        (rules["job_name"] == cols["job_name"]) & (F.lower(rules["source_column"]) == cols["__m"]),
+        (F.col("job_name") == F.col("__job")) & (F.lower("source_column") == F.col("__m")),
         "left",
-    ).drop(cols["job_name"]).drop("__m")
+    ).drop("__job", "__m")
     per_target = Window.partitionBy("job_name", F.lower("target_column"))
     matched_here = F.sum(F.when(F.col("matched").isNotNull(), 1).otherwise(0)).over(per_target)
     status = (

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablesync.functions.encoding import with_row_hash
 from tablesync.operators.changes import latest_per_key
@@ -23,13 +24,16 @@ def _dataset_job(folder: str, data_set: str, target: Target, **kw) -> LoadJob:
 def load_tables(
     spark: SparkSession, folder: str, data_sets: list[str], parallelism: int = 1
 ) -> tuple[DataFrame, list]:
-    """Append each dataset of ``folder`` to a new target of its own name."""
+    """Append each dataset of ``folder`` to a new target of its own name.
+
+    Once all have ended, ``IncompleteLoadError`` names those that failed.
+    """
     out = new_run_dir(spark, "star")
     jobs = [
         _dataset_job(folder, ds, Target(format="parquet", table=ds, path=f"{out}/{ds}"))
         for ds in data_sets
     ]
-    return load_many(spark, jobs, parallelism, raise_on_failure=False)
+    return load_many(spark, jobs, parallelism)
 
 
 def star_many(spark: SparkSession, folder: str, parallelism: int = 4) -> DataFrame:
@@ -41,14 +45,12 @@ def star_many(spark: SparkSession, folder: str, parallelism: int = 4) -> DataFra
 def many_with_missing(
     spark: SparkSession, folder: str, data_sets: tuple[str, ...] = ("orders", "orders_archive", "customer")
 ) -> DataFrame:
-    """Several datasets, one missing: the others load; the report says which failed."""
-    report, results = load_tables(spark, folder, list(data_sets), parallelism=2)
-    failed = [r for r in results if r.status != "loaded"]
-    if failed:
-        # The run as a whole fails, naming the failed datasets; the report
-        # is still what callers inspect.
-        err = IncompleteLoadError(failed, report)
-        report = report.withColumn("run_error", F.lit(str(err)))
+    """Several datasets, one missing: the others load; the failed run's report says which did not."""
+    try:
+        report, _ = load_tables(spark, folder, list(data_sets), parallelism=2)
+    except IncompleteLoadError as err:
+        logging.getLogger(__name__).warning("%s", err)
+        report = err.report
     return report.select("data_set", "status", "rows_written", "error")
 
 
