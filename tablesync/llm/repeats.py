@@ -43,6 +43,19 @@ def _cells(prints: np.ndarray, width: int) -> list[np.ndarray]:
     return [(prints & mask), ((prints >> np.uint64(32)) & mask) + np.uint64(width)]
 
 
+def _packed(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Steps between sorted cells as bytes, each 255 carrying on to the next byte, and where each step's bytes end."""
+    ends = np.cumsum(steps // 255 + 1)
+    data = np.full(int(ends[-1]) if len(ends) else 0, 255, np.uint8)
+    data[ends - 1] = steps % 255
+    return data, ends
+
+
+def _unpacked(data: np.ndarray) -> np.ndarray:
+    """The sorted cells whose steps :func:`_packed` wrote."""
+    return np.cumsum(data, dtype=np.int64)[data != 255]
+
+
 def repeated_cells(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 << 31) -> tuple[np.ndarray, int]:
     """A bit for each cell of the merged sketch, set if it counts two windows or more, and the row width."""
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -58,10 +71,13 @@ def repeated_cells(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 <<
             cells = np.sort(np.concatenate(found))
             block = (cells >> np.uint64(16)).astype(np.int64)
             cut = np.flatnonzero(np.diff(block, prepend=-1))
-            low = (cells & np.uint64(_BLOCK - 1)).astype(np.uint16)
-            offsets = np.append(cut, len(low)).astype(np.int32) * 2
+            low = (cells & np.uint64(_BLOCK - 1)).astype(np.int64)
+            steps = np.diff(low, prepend=0)
+            steps[cut] = low[cut]
+            data, ends = _packed(steps)
+            offsets = np.append(np.append(0, ends)[cut], len(data)).astype(np.int32)
             packed = pa.BinaryArray.from_buffers(
-                pa.binary(), len(cut), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(low.tobytes())]
+                pa.binary(), len(cut), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes())]
             )
             return pa.RecordBatch.from_arrays([pa.array(block[cut].astype(np.int32)), packed], ["block", "cells"])
 
@@ -80,7 +96,7 @@ def repeated_cells(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 <<
         counts: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
-                n = np.bincount(np.frombuffer(cells.as_buffer(), np.uint16), minlength=_BLOCK)
+                n = np.bincount(_unpacked(np.frombuffer(cells.as_buffer(), np.uint8)), minlength=_BLOCK)
                 table = counts.setdefault(block, np.zeros(_BLOCK, np.uint8))
                 np.minimum(table + n, 2, out=table, casting="unsafe")
         yield pa.RecordBatch.from_arrays(
@@ -103,10 +119,12 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 <
     """``doc_id, starts``: where windows start that a document with a smaller id holds too."""
     spark = docs.sparkSession
     bits, width = repeated_cells(docs, length, max_cells)
-    sent = spark.sparkContext.broadcast(bits)
+    # Few cells repeat, so the table travels and lies on disk compressed.
+    sent = spark.sparkContext.broadcast(pa.compress(bits, codec="zstd", asbytes=True))
+    table_bytes = len(bits)
 
     def suspects(batches):
-        table = sent.value
+        table = np.frombuffer(pa.decompress(sent.value, table_bytes, codec="zstd", asbytes=True), np.uint8)
         for piece in pieces(batches):
             words = Words(piece.column("text"))
             at, prints = _windows(words, length)

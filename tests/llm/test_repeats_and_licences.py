@@ -4,6 +4,9 @@ import hashlib
 import random
 import re
 
+import numpy as np
+
+from tablesync.llm import repeats
 from tablesync.llm.licences import PHRASES, licence_spans
 from tablesync.llm.repeats import without_repeats
 
@@ -60,3 +63,11 @@ def test_licences_match_brute_force(spark):
         assert 0 <= r.score <= 1
     assert got[len(rows) - 2].labels == "cc-by-nc"
     assert licence_spans(frame(spark, [])).count() == 0
+
+
+def test_sorted_cells_survive_packing():
+    steps = np.array([0, 0, 1, 254, 255, 256, 510, 60000])
+    data, ends = repeats._packed(steps)
+    assert repeats._unpacked(data).tolist() == np.cumsum(steps).tolist()
+    assert ends[-1] == len(data)
+    assert repeats._unpacked(repeats._packed(np.empty(0, np.int64))[0]).tolist() == []
