@@ -44,10 +44,11 @@ def ngram_counts(texts: list[str]) -> np.ndarray:
     return out
 
 
-def vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """TF-IDF vectors of length 1, with dampened counts."""
-    out = np.log1p(counts) * idf
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+def vectors(damped: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """TF-IDF vectors of length 1 from the logarithms of counts, in their place."""
+    damped *= idf
+    damped /= np.maximum(np.sqrt(np.einsum("ij,ij->i", damped, damped)), 1e-9)[:, None]
+    return damped
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -55,15 +56,18 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train_ftrl(x, y, classes: int, rounds=12, batch=32, alpha=2.0, beta=1.0, l1=0.002, l2=0.001) -> np.ndarray:
-    """Weights by follow-the-regularised-leader, a learning rate for each weight, L1 and L2 penalties."""
+def train_ftrl(x, y, rows, classes: int, rounds=12, batch=32, alpha=2.0, beta=1.0, l1=0.002, l2=0.001) -> np.ndarray:
+    """Weights learnt from ``rows`` of ``x`` by follow-the-regularised-leader.
+
+    Each weight has a learning rate of its own, and L1 and L2 penalties.
+    """
     z = np.zeros((x.shape[1], classes), np.float32)
     n = np.zeros_like(z)
     w = np.zeros_like(z)
     order = np.random.default_rng(11)
     target = np.eye(classes, dtype=np.float32)[y]
     for _ in range(rounds):
-        for at in np.array_split(order.permutation(len(x)), max(1, len(x) // batch)):
+        for at in np.array_split(order.permutation(rows), max(1, len(rows) // batch)):
             gradient = x[at].T @ (softmax(x[at] @ w) - target[at]) / np.float32(len(at))
             more = n + gradient * gradient
             z += gradient - (np.sqrt(more) - np.sqrt(n)) / np.float32(alpha) * w
@@ -84,7 +88,7 @@ class LanguageModel:
         self.names, self.idf, self.weights, self.heat = names, idf, weights, heat
 
     def probabilities(self, texts: list[str]) -> np.ndarray:
-        return softmax(vectors(ngram_counts(texts), self.idf) @ self.weights / self.heat)
+        return softmax(vectors(np.log1p(ngram_counts(texts)), self.idf) @ self.weights / self.heat)
 
 
 def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
@@ -101,21 +105,25 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
 
     def counted(batches):
         for piece in pieces(batches):
-            found = ngram_counts(piece.column("text").to_pylist()).astype(np.float16)
+            found = np.log1p(ngram_counts(piece.column("text").to_pylist())).astype(np.float16)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("lang"), pa.array([r.tobytes() for r in found], pa.binary())], ["lang", "counts"]
+                [piece.column("lang"), pa.array([r.tobytes() for r in found], pa.binary())], ["lang", "damped"]
             )
 
-    rows = chosen.mapInArrow(counted, "lang string, counts binary").collect()
+    rows = chosen.mapInArrow(counted, "lang string, damped binary").collect()
     if not rows:
         return None
     frequency = hashed_counts(labelled.select("text"), count, CELLS)
     idf = (np.log((1 + frequency.max()) / (1 + frequency)) + 1).astype(np.float32)
     names = sorted({r.lang for r in rows})
     y = np.array([names.index(r.lang) for r in rows])
-    x = vectors(np.stack([np.frombuffer(bytes(r.counts), np.float16) for r in rows]).astype(np.float32), idf)
+    x = np.empty((len(rows), CELLS), np.float32)
+    for i, r in enumerate(rows):
+        x[i] = np.frombuffer(r.damped, np.float16)
+    del rows
+    x = vectors(x, idf)
     back = np.arange(len(x)) % 5 == 4
-    weights = train_ftrl(x[~back], y[~back], len(names))
+    weights = train_ftrl(x, y, np.flatnonzero(~back), len(names))
     heat = temperature(x[back] @ weights, y[back]) if back.any() else 1.0
     return LanguageModel(names, idf, weights, heat)
 
