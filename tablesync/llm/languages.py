@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.tables import hashed_counts, read_table
+from tablesync.llm.tables import hashed_counts, hashed_sample, read_table
 from tablesync.llm.words import pieces
 
 CELLS = 1 << 13
@@ -101,13 +101,14 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
             for i in range(0, len(texts), 64):
                 yield (ngram_counts(texts[i : i + 64]) > 0).sum(axis=0)
 
-    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    chosen = hashed_sample(labelled, fit_rows)
 
     def counted(batches):
         for piece in pieces(batches):
             found = np.log1p(ngram_counts(piece.column("text").to_pylist())).astype(np.float16)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("lang"), pa.array([r.tobytes() for r in found], pa.binary())], ["lang", "damped"]
+                [piece.column("lang"), pa.array([pa.compress(r, "zstd", asbytes=True) for r in found], pa.binary())],
+                ["lang", "damped"],
             )
 
     rows = chosen.mapInArrow(counted, "lang string, damped binary").collect()
@@ -119,7 +120,7 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
     y = np.array([names.index(r.lang) for r in rows])
     x = np.empty((len(rows), CELLS), np.float32)
     for i, r in enumerate(rows):
-        x[i] = np.frombuffer(r.damped, np.float16)
+        x[i] = np.frombuffer(pa.decompress(bytes(r.damped), 2 * CELLS, "zstd", asbytes=True), np.float16)
     del rows
     x = vectors(x, idf)
     back = np.arange(len(x)) % 5 == 4

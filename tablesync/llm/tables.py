@@ -32,6 +32,16 @@ def id_and_text(docs: DataFrame, *others: str) -> DataFrame:
     return docs.select("doc_id", *others, "text")
 
 
+def hashed_sample(df: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` rows of ``df``: those with the smallest hashes of ``doc_id``.
+
+    Hashes alone are ranked first, so that only the texts of chosen rows move.
+    """
+    mark = F.xxhash64("doc_id")
+    last = df.select(mark.alias("mark")).orderBy("mark").limit(rows).agg(F.max("mark")).first()[0]
+    return df.where(mark <= F.lit(last).cast("long")).orderBy(mark, "doc_id").limit(rows)
+
+
 def hashed_counts(
     df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], cells: int
 ) -> np.ndarray:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.tables import read_table
+from tablesync.llm.tables import hashed_sample, read_table
 from tablesync.llm.words import ALPHANUMERIC, Words, pieces
 
 CELLS = 1 << 18
@@ -108,8 +108,7 @@ def train(labelled: DataFrame, categories: list[str], fit_rows: int = FIT_ROWS)
             yield pa.RecordBatch.from_arrays([pa.array(lists, pa.binary()), piece.column("y")], ["cells", "y"])
 
     known = labelled.where(" and ".join(f"`{c}` is not null" for c in ["text", *categories]))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
-    chosen = chosen.select("text", F.array(*(F.col(c).cast("double") for c in categories)).alias("y"))
+    chosen = hashed_sample(known, fit_rows).select("text", F.array(*(F.col(c).cast("double") for c in categories)).alias("y"))
     rows = chosen.mapInArrow(packed, "cells binary, y array<double>").collect()
     if not rows:
         return None
