@@ -53,20 +53,23 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class Linear:
     """A logistic regression over a text's distinct words and some dense columns."""
 
-    def __init__(self, first, cells, dense, y, rounds: int = 150, l2: float = 1e-4, rate: float = 0.3):
-        self.w, self.v, self.bias = np.zeros(CELLS), np.zeros(dense.shape[1]), float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
-        owner = np.repeat(np.arange(len(y)), np.diff(first))
+    def __init__(self, first, cells, dense, y, passes: int = 8, batch: int = 256, l2: float = 1e-6, rate: float = 0.3):
+        self.w, self.v = np.zeros(CELLS), np.zeros(dense.shape[1])
+        self.bias = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
         squares, dense_squares, bias_square = np.full(CELLS, 1e-8), np.full(dense.shape[1], 1e-8), 1e-8
-        for _ in range(rounds):
-            error = (self.predict(first, cells, dense) - y) / len(y)
-            gradient = np.bincount(cells, error[owner], CELLS) + l2 * self.w / len(y)
-            squares += gradient**2
-            self.w -= rate * gradient / np.sqrt(squares)
-            step = error @ dense
-            dense_squares += step**2
-            self.v -= rate * step / np.sqrt(dense_squares)
-            bias_square += error.sum() ** 2
-            self.bias -= rate * error.sum() / np.sqrt(bias_square)
+        order = np.random.default_rng(7)
+        for _ in range(passes):
+            for rows in np.array_split(order.permutation(len(y)), -(-len(y) // batch)):
+                start, part = _part(first, cells, rows)
+                error = (self.predict(start, part, dense[rows]) - y[rows]) / len(rows)
+                gradient = np.bincount(part, np.repeat(error, np.diff(start)), CELLS) + l2 * self.w
+                squares += gradient**2
+                self.w -= rate * gradient / np.sqrt(squares)
+                step = error @ dense[rows]
+                dense_squares += step**2
+                self.v -= rate * step / np.sqrt(dense_squares)
+                bias_square += error.sum() ** 2
+                self.bias -= rate * error.sum() / np.sqrt(bias_square)
 
     def predict(self, first, cells, dense) -> np.ndarray:
         return _sigmoid(_sums(first, self.w[cells]) + dense @ self.v + self.bias)
