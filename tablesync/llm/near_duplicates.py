@@ -6,9 +6,10 @@
 3. Texts that agree in all samples of a band share a bucket.  A bucket's smallest
    id is its hub, and every member is compared with the hub by exact weighted
    Jaccard similarity.
-4. Members that the hub doesn't match meet each other in further rounds.  The
+4. Members that the hub doesn't match meet those of other classes in further
+   rounds, until links join a bucket into one class or all classes have met.  The
    distance is a metric, so matched members that can't be close to an unmatched
-   one are left out.  No link is lost, and no bucket makes all its pairs.
+   one are left out.  No class is left unjoined for want of a comparison.
 5. Links join texts into classes.
 
 Null texts and texts without a word are in a class of their own, unless equal.
@@ -173,7 +174,7 @@ def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_links(docs: DataFrame, ids: DataFrame, similarity: float, length: int, bands: int, rows: int) -> DataFrame:
-    """``a, b``: links that join the texts of ``ids`` with at least this similarity and a bucket in common.
+    """``a, b``: links that join into classes the texts of ``ids`` with at least this similarity and a bucket in common.
 
     Buckets are made straight from the scan of ``docs``; only their short rows are shuffled to pick ``ids``.
     """
@@ -188,35 +189,50 @@ def near_links(docs: DataFrame, ids: DataFrame, similarity: float, length: int,
     members = saved(rows_of.join(groups.select("bucket"), "bucket").select("bucket", "doc_id"), "near-members")
     wanted = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = saved(shingle_sets(wanted, idf, length), "near-sets")
-    links = None
-    hubs_at_once = 1
+    # First each bucket's smallest id meets all members.
+    hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"))
+    pairs = members.join(hubs, "bucket").where("doc_id > hub")
+    scored = saved(_similarities(pairs.select("doc_id", "hub").distinct(), sets), "near-scores")
+    links = _linked(scored, similarity)
+    judged = pairs.join(scored, ["doc_id", "hub"]).select("bucket", "doc_id", "similarity")
+    missed = judged.where(F.col("similarity") < similarity)
+    nearest = missed.groupBy("bucket").agg(F.max("similarity").alias("nearest"))
+    left = judged.join(nearest, "bucket").where(F.col("similarity") <= F.col("nearest") + (1 - similarity) + 1e-9)
+    members = _in_several_classes(left.select("bucket", "doc_id"), links)
+    # Then members outside a bucket's largest class meet all that are in other classes.
+    hubs_at_once = 16
     while members.take(1):
-        if hubs_at_once == 1:
-            hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"))
-        else:
-            smallest = F.expr(f"slice(array_sort(collect_set(doc_id)), 1, {hubs_at_once})")
-            part = members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(64)).alias("part"))
-            part = part.agg(smallest.alias("ids")).select("bucket", F.explode("ids").alias("doc_id"))
-            hubs = part.groupBy("bucket").agg(smallest.alias("ids")).select("bucket", F.explode("ids").alias("hub"))
-        pairs = members.join(hubs, "bucket").where("doc_id > hub")
-        scored = saved(_similarities(pairs.select("doc_id", "hub").distinct(), sets), "near-scores")
-        found = scored.where(F.col("similarity") >= similarity).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-        links = found if links is None else links.unionByName(found)
-        if hubs_at_once == 1:
-            judged = pairs.join(scored, ["doc_id", "hub"]).select("bucket", "doc_id", "similarity")
-            missed = judged.where(F.col("similarity") < similarity)
-            nearest = missed.groupBy("bucket").agg(F.max("similarity").alias("nearest"), F.count("*").alias("missed"))
-            rest = judged.join(nearest, "bucket").where(
-                (F.col("similarity") < similarity)
-                | (F.col("similarity") <= F.col("nearest") + (1 - similarity) + 1e-9)
-            )
-            left = rest.select("bucket", "doc_id")
-        else:
-            left = members.join(hubs.withColumnRenamed("hub", "doc_id"), ["bucket", "doc_id"], "left_anti")
-        more = left.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-        members = saved(left.join(more, "bucket"), "near-members")
-        hubs_at_once = 16
-    return links if links is not None else spark.createDataFrame([], "a long, b long")
+        smallest = F.expr(f"slice(array_sort(collect_set(struct(doc_id, class))), 1, {hubs_at_once})")
+        part = members.where("class <> largest").groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(64)).alias("part"))
+        part = part.agg(smallest.alias("ids")).select("bucket", F.explode("ids").alias("id")).select("bucket", "id.*")
+        hubs = part.groupBy("bucket").agg(smallest.alias("ids")).select("bucket", F.explode("ids").alias("id"))
+        hubs = saved(hubs.select("bucket", F.col("id.doc_id").alias("hub"), F.col("id.class").alias("hub_class")), "near-hubs")
+        pairs = members.join(hubs, "bucket").where("class <> hub_class")
+        pairs = pairs.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct()
+        links = links.unionByName(_linked(saved(_similarities(pairs, sets), "near-scores"), similarity))
+        met = hubs.select("bucket", F.col("hub").alias("doc_id"))
+        left = members.select("bucket", "doc_id").join(met, ["bucket", "doc_id"], "left_anti")
+        members = _in_several_classes(left, links)
+        hubs_at_once *= 2
+    return links
+
+
+def _linked(scored: DataFrame, similarity: float) -> DataFrame:
+    near = scored.where(F.col("similarity") >= similarity)
+    return near.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+
+
+def _in_several_classes(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``bucket, doc_id, class, largest``: members of buckets whose texts ``links`` don't join into one class yet."""
+    members = saved(members, "near-left")
+    if not members.take(1):
+        return members
+    classes = components(links).select(F.col("node").alias("doc_id"), "component")
+    named = members.join(classes, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("class"))
+    sizes = named.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes"))
+    unjoined = largest.where("classes > 1").select("bucket", F.col("top.class").alias("largest"))
+    return saved(named.join(unjoined, "bucket"), "near-members")
 
 
 def near_duplicate_classes(
