@@ -40,6 +40,20 @@ def test_near_copies_share_a_class(spark):
     assert n > 60
 
 
+def test_buckets_of_unlike_texts_keep_every_class(spark):
+    """With one sample for each band, unlike texts share buckets and the smallest id matches few of them."""
+    rnd = random.Random(3)
+    line = words(rnd, 400)
+    chain = [" ".join(line[4 * i : 4 * i + 120]) for i in range(40)]
+    half = [" ".join(line[:60] + words(rnd, 60)) for _ in range(40)]
+    order = list(enumerate(chain + half))
+    rnd.shuffle(order)
+    frame = spark.createDataFrame([(new, text) for new, (_, text) in enumerate(order)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(frame, bands=24, rows=1).collect()}
+    first = min(new for new, (old, _) in enumerate(order) if old < 40)
+    assert got == {new: first if old < 40 else new for new, (old, _) in enumerate(order)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (99, 100), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
