@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.llm.tables import read_table, saved
+from tablesync.llm.tables import numbered_copies, read_table, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
@@ -136,8 +136,10 @@ def mixed_pieces(docs: DataFrame, weights=(1, 2, 3), block: int = BLOCK_WORDS, s
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row``, a number for each row that depends on its content alone; equal rows share their fate."""
-    return docs.withColumn("row", F.xxhash64("doc_id", "source", "text"))
+    """``docs`` with ``row``, a number of its own for each row, copies included, that depends on content alone."""
+    own = F.xxhash64("doc_id", "source", "text")
+    numbered = numbered_copies(docs, ["doc_id", "source", "text"])
+    return numbered.withColumn("row", F.when(F.col("copy") == 0, own).otherwise(F.xxhash64(own, "copy"))).drop("copy")
 
 
 def mix_report(docs: DataFrame, weights=(1, 2, 3)) -> DataFrame:
@@ -157,7 +159,7 @@ def mixed_documents(docs: DataFrame, weights=(1, 2, 3)) -> DataFrame:
     """
     columns = docs.columns
     own = _numbered(docs.select(F.struct(*columns).alias("doc"), F.col("doc_id").cast("long"), "source", "text"))
-    documents, parts = mixed_pieces(own.select("doc_id", "source", "text", "row").dropDuplicates(["row"]), weights)
+    documents, parts = mixed_pieces(own.select("doc_id", "source", "text", "row"), weights)
     passes = parts.groupBy("row", "pass").agg(
         F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("first", "n"))).alias("spans")
     )

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.session import new_run_dir
@@ -32,6 +32,23 @@ def id_and_text(docs: DataFrame, *others: str) -> DataFrame:
     return docs.select("doc_id", *others, "text")
 
 
+def numbered_copies(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with ``copy``: 0, 1, 2 and so on among rows that are equal in ``keys``, nulls included.
+
+    The order among them depends on content alone.  Only rows that have copies
+    move; all others get 0 where they are.
+    """
+    mark = F.xxhash64(*keys)
+    repeated = df.select(mark.alias("mark")).groupBy("mark").count().where("count > 1").select("mark")
+    repeated = saved(repeated, "repeated-rows")
+    if not repeated.take(1):
+        return df.withColumn("copy", F.lit(0))
+    order = Window.partitionBy(*keys).orderBy(F.to_json(F.struct(*df.columns)))
+    once = df.join(repeated, mark == F.col("mark"), "left_anti").withColumn("copy", F.lit(0))
+    more = df.join(repeated, mark == F.col("mark"), "left_semi").withColumn("copy", F.row_number().over(order) - 1)
+    return once.unionByName(more)
+
+
 def hashed_sample(df: DataFrame, rows: int) -> DataFrame:
     """At most ``rows`` rows of ``df``: those with the smallest hashes of ``doc_id``.
 

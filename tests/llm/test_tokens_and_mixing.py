@@ -78,3 +78,22 @@ def test_mix_meets_targets(spark):
     words = mixed.agg(F.sum(F.size(F.regexp_extract_all("text", F.lit(r"\S+"), F.lit(0))))).first()[0]
     assert words == sum(r.taken for r in got)
     assert mix_report(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_are_documents_of_their_own(spark):
+    """Made-up texts; some rows are delivered two or forty times."""
+    rnd = random.Random(4)
+    rows = [(i, " ".join(["w"] * rnd.randint(1, 300)), rnd.choice(["a", "a", "b", "c"])) for i in range(150)]
+    rows += rows[:40] + [rows[50]] * 39 + [(None, "x y", None)] * 2
+    docs = frame(spark, rows)
+    got = mix_report(docs).collect()
+    assert len(got) == len(rows) and all(r.taken <= 3 * r.size for r in got)
+    source = {i: s for i, _, s in rows}
+    taken, target = {}, {}
+    for r in got:
+        taken[source[r.doc_id]] = taken.get(source[r.doc_id], 0) + r.taken
+        target[source[r.doc_id]] = r.target
+    assert all(abs(taken[s] - target[s]) <= max(130, 0.02 * target[s]) for s in target)
+    words = F.size(F.regexp_extract_all("text", F.lit(r"\S+"), F.lit(0)))
+    mixed = {r.source: r.n for r in mixed_documents(docs).groupBy("source").agg(F.sum(words).alias("n")).collect()}
+    assert mixed == taken
