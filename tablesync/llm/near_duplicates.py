@@ -14,6 +14,11 @@
 
 Null texts and texts without a word are in a class of their own, unless equal.
 Texts shorter than a shingle are one shingle.
+
+A row delivered more than once, with equal id and text, is one document, and one
+of its rows stays.  A document without an id takes part by its text: it gets an
+id above the usual ones made from the text's hash, so that a near copy with an id
+of its own stays in its place.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.llm.components import components
-from tablesync.llm.tables import hashed_counts, read_table, saved
+from tablesync.llm.tables import hashed_counts, numbered_copies, read_table, saved
 from tablesync.llm.words import Words, mix, pieces, runs, whole_runs
 
 SHINGLE = 5
@@ -113,9 +118,9 @@ def buckets(docs: DataFrame, idf, length: int, bands: int, rows: int) -> DataFra
                 continue
             made = signatures(owner, prints, _weights(prints, count, idf.value), piece.num_rows, bands, rows)
             some = np.unique(owner)
-            ids = piece.column("doc_id").to_numpy(zero_copy_only=False)[some]
+            ids = piece.column("doc_id").take(pa.array(np.repeat(some, bands)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(made[some].view(np.int64).ravel()), pa.array(np.repeat(ids, bands), pa.int64())],
+                [pa.array(made[some].view(np.int64).ravel()), ids],
                 ["bucket", "doc_id"],
             )
 
@@ -235,11 +240,17 @@ def _in_several_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     return saved(named.join(unjoined, "bucket"), "near-members")
 
 
+def _with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id from 2**62 on, made from the text, where ``doc_id`` is null."""
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), made))
+
+
 def near_duplicate_classes(
     docs: DataFrame, similarity: float = SIMILARITY, length: int = SHINGLE, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
     """``doc_id, class_id, copies``: the class of every document, named by its smallest id, and how many share its text."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = _with_ids(docs.select("doc_id", "text"))
     keyed = docs.select("doc_id", F.coalesce(F.sha2("text", 256), F.col("doc_id").cast("string")).alias("key"))
     same = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     keyed = saved(keyed.join(same, "key").select("doc_id", "first", "copies"), "near-texts")
@@ -251,9 +262,10 @@ def near_duplicate_classes(
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each class."""
+    """``docs`` with one document, that of the smallest id, of each class, and one row of it."""
     kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    own = _with_ids(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text")).join(kept, "doc_id", "left_semi")
+    return numbered_copies(own, ["doc_id", "text"]).where("copy = 0").select("doc.*")
 
 
 def document_classes(spark, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ The table has about four cells for each word, up to ``max_cells``.  Beyond that
 more windows reach the exact step, and the result stays the same.
 
 Texts that are null or shorter than a window keep all their words.  Equal
-texts: the one with the smallest id stays whole.
+texts: the one with the smallest id stays whole.  Rows with one id count as one
+document.  Texts without an id keep all their words and take none from others.
 """
 
 from __future__ import annotations
@@ -138,12 +139,12 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 <
                 continue
             other = runs(words.hashes(1), length)[at]
             owner = words.owner()[at]
-            ids = piece.column("doc_id").to_numpy(zero_copy_only=False)[owner]
+            ids = piece.column("doc_id").take(pa.array(owner))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(prints.view(np.int64)),
                     pa.array((other >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                    pa.array(ids, pa.int64()),
+                    ids,
                     pa.array((at - words.first[owner]).astype(np.int32)),
                 ],
                 ["a", "b", "doc_id", "at"],

@@ -40,6 +40,15 @@ def test_near_copies_share_a_class(spark):
     assert n > 60
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    rnd = random.Random(6)
+    a, b, c, d = (" ".join(words(rnd, 60)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (3, a), (None, d + " end"), (4, d), (5, None), (5, None)]
+    frame = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA).coalesce(1)
+    kept = [(r.doc_id, r.text) for r in without_near_duplicates(frame).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (None, c), (4, d), (5, None)], key=str)
+
+
 def test_buckets_of_unlike_texts_keep_every_class(spark):
     """With one sample for each band, unlike texts share buckets and the smallest id matches few of them."""
     rnd = random.Random(3)
