@@ -6,7 +6,9 @@ penalty trains it, and keeps most weights at zero; one temperature, fitted on
 rows kept out of training, then makes its probabilities honest.
 
 Document frequencies cover all training documents.  The weights are fitted on at
-most ``fit_rows`` of them, those with the smallest hashes of ids.
+most ``fit_rows`` of them.  The languages share these evenly, each with the
+smallest hashes of ids; a rare language gives all its documents, and the others
+share what it leaves.
 
 Texts that are null or hold no letter get ``und`` and score 0.  Without any
 training row every text does.
@@ -101,7 +103,7 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
             for i in range(0, len(texts), 64):
                 yield (ngram_counts(texts[i : i + 64]) > 0).sum(axis=0)
 
-    chosen = hashed_sample(labelled, fit_rows)
+    chosen = hashed_sample(labelled, fit_rows, "lang")
 
     def counted(batches):
         for piece in pieces(batches):
@@ -123,7 +125,10 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
         x[i] = np.frombuffer(pa.decompress(bytes(r.damped), 2 * CELLS, "zstd", asbytes=True), np.float16)
     del rows
     x = vectors(x, idf)
-    back = np.arange(len(x)) % 5 == 4
+    # Every fifth row of each language is held back, so that a rare one keeps some to learn from.
+    back = np.zeros(len(x), bool)
+    for k in range(len(names)):
+        back[np.flatnonzero(y == k)[4::5]] = True
     weights = train_ftrl(x, y, np.flatnonzero(~back), len(names))
     heat = temperature(x[back] @ weights, y[back]) if back.any() else 1.0
     return LanguageModel(names, idf, weights, heat)

@@ -49,14 +49,22 @@ def numbered_copies(df: DataFrame, keys: list[str]) -> DataFrame:
     return once.unionByName(more)
 
 
-def hashed_sample(df: DataFrame, rows: int) -> DataFrame:
+def hashed_sample(df: DataFrame, rows: int, group: str | None = None) -> DataFrame:
     """At most ``rows`` rows of ``df``: those with the smallest hashes of ``doc_id``.
 
+    With ``group``, that column's values (the ``rows`` most frequent ones) share the
+    rows evenly, and what a rare value leaves goes to the others.
+
     Hashes alone are ranked first, so that only the texts of chosen rows move.
     """
-    mark = F.xxhash64("doc_id")
+    columns, mark, kind = df.columns, F.xxhash64("doc_id"), "long"
+    if group:
+        sizes = df.groupBy(group).agg(F.count("*").alias("group_size")).orderBy(F.desc("group_size"), group).limit(rows)
+        df = df.join(F.broadcast(sizes), group)
+        # The rank that a row's hash has within its group on average.
+        mark, kind = (mark / F.lit(2.0**64) + 0.5) * F.col("group_size"), "double"
     last = df.select(mark.alias("mark")).orderBy("mark").limit(rows).agg(F.max("mark")).first()[0]
-    return df.where(mark <= F.lit(last).cast("long")).orderBy(mark, "doc_id").limit(rows)
+    return df.where(mark <= F.lit(last).cast(kind)).orderBy(mark, "doc_id").limit(rows).select(columns)
 
 
 def hashed_counts(

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tablesync.llm.languages import in_known_language, with_languages
+from tablesync.llm.languages import fit, in_known_language, predicted, with_languages
 from tablesync.llm.nearest import nearest
 from tablesync.llm.preferences import preference_pairs
 from tablesync.llm.tables import read_table
@@ -25,6 +25,18 @@ def test_languages_of_held_out_documents(spark, sf):
     assert with_languages(more.limit(0)).count() == 0
 
 
+def test_rare_languages_are_learnt(spark):
+    """Made-up languages, one of them with 3 of 4,003 documents."""
+    rng = np.random.default_rng(2)
+    text = lambda letters: " ".join("".join(rng.choice(list(letters), 5)) for _ in range(30))
+    rows = [(i, text("abcde" if i % 4 else "fghij"), "common" if i % 4 else "other") for i in range(4000)]
+    rows += [(i, text("klmno"), "rare") for i in range(4000, 4003)]
+    model = fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), fit_rows=60)
+    assert model.names == ["common", "other", "rare"]
+    new = spark.createDataFrame([(i, text(x)) for i, x in enumerate(["abcde", "fghij", "klmno"])], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in predicted(new, model).collect()} == dict(enumerate(model.names))
+
+
 def test_toxicity_agrees_with_labels(spark, sf):
     got = toxic_documents(spark, sf)
     labels = read_table(spark, sf, "labels").select("doc_id", F.col("toxic").alias("label"))
