@@ -10,6 +10,14 @@ most ``fit_rows`` of them.  The languages share these evenly, each with the
 smallest hashes of ids; a rare language gives all its documents, and the others
 share what it leaves.
 
+Probabilities only compare the languages learnt, and are near 1 for many texts in
+none of them.  So a text also needs evidence: the language's score before it is
+turned into a probability, which is near 0 where few n-grams are known.
+:func:`in_known_language` asks for a quarter of the least evidence that a held-back
+row with a right prediction has.  Texts of fewer than 20 letters say too little and
+stay; a text in another language with the same letters can pass too, above all
+with few training rows.
+
 Texts that are null or hold no letter get ``und`` and score 0.  Without any
 training row every text does.
 """
@@ -86,11 +94,11 @@ def temperature(logits: np.ndarray, y: np.ndarray) -> float:
 
 
 class LanguageModel:
-    def __init__(self, names: list[str], idf: np.ndarray, weights: np.ndarray, heat: float):
-        self.names, self.idf, self.weights, self.heat = names, idf, weights, heat
+    def __init__(self, names: list[str], idf: np.ndarray, weights: np.ndarray, heat: float, least: float):
+        self.names, self.idf, self.weights, self.heat, self.least = names, idf, weights, heat, least
 
-    def probabilities(self, texts: list[str]) -> np.ndarray:
-        return softmax(vectors(np.log1p(ngram_counts(texts)), self.idf) @ self.weights / self.heat)
+    def evidence(self, texts: list[str]) -> np.ndarray:
+        return vectors(np.log1p(ngram_counts(texts)), self.idf) @ self.weights
 
 
 def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
@@ -130,12 +138,14 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
     for k in range(len(names)):
         back[np.flatnonzero(y == k)[4::5]] = True
     weights = train_ftrl(x, y, np.flatnonzero(~back), len(names))
-    heat = temperature(x[back] @ weights, y[back]) if back.any() else 1.0
-    return LanguageModel(names, idf, weights, heat)
+    logits = x[back] @ weights
+    heat = temperature(logits, y[back]) if back.any() else 1.0
+    right = logits.max(axis=1)[logits.argmax(axis=1) == y[back]]
+    return LanguageModel(names, idf, weights, heat, float(right.min()) / 4 if len(right) else 0.0)
 
 
 def predicted(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``doc_id, lang_pred, score`` from the whole text alone."""
+    """``doc_id, lang_pred, score, known`` from the whole text alone; ``known`` says whether the evidence is enough."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):
@@ -143,19 +153,23 @@ def predicted(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         for piece in pieces(batches):
             texts = piece.column("text")
             letters = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_pylist()
+            short = pc.invert(pc.fill_null(pc.match_substring_regex(texts, r"(\pL\PL*){20}"), False)).to_pylist()
             texts = texts.to_pylist()
             rows = [i for i, known in enumerate(letters) if known and model]
-            names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+            names, scores, enough = [UNKNOWN] * len(texts), [0.0] * len(texts), [False] * len(texts)
             for k in range(0, len(rows), 64):
                 part = rows[k : k + 64]
-                for i, p in zip(part, model.probabilities([texts[i] for i in part])):
+                evidence = model.evidence([texts[i] for i in part])
+                for i, e, p in zip(part, evidence, softmax(evidence / model.heat)):
                     names[i], scores[i] = model.names[int(p.argmax())], min(1.0, float(p.max()))
+                    enough[i] = short[i] or bool(e.max() >= model.least)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(names), pa.array(scores)], ["doc_id", "lang_pred", "score"]
+                [piece.column("doc_id"), pa.array(names), pa.array(scores), pa.array(enough)],
+                ["doc_id", "lang_pred", "score", "known"],
             )
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return docs.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return docs.mapInArrow(predict, "doc_id long, lang_pred string, score double, known boolean")
 
 
 def held_out() -> Column:
@@ -171,7 +185,7 @@ def with_languages(docs: DataFrame) -> DataFrame:
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose text is in no recognisable language."""
-    rejected = with_languages(docs).where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct()
+    rejected = predicted(docs, fit(docs.where(~held_out()))).where("not known").select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -25,6 +25,20 @@ def test_languages_of_held_out_documents(spark, sf):
     assert with_languages(more.limit(0)).count() == 0
 
 
+def test_texts_in_no_learnt_language_go(spark, sf):
+    """The added texts are made up: Russian, random letters and encoded random bytes."""
+    rng = np.random.default_rng(5)
+    odd = [
+        "Вчера все пошли на реку ловить рыбу, а потом поздно вернулись домой.",
+        "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz    "), 500)),
+        rng.bytes(200).hex(),
+    ]
+    docs = read_table(spark, sf, "documents").select("doc_id", "text", "lang")
+    more = docs.union(spark.createDataFrame([(-i - 1, t, None) for i, t in enumerate(odd)], docs.schema))
+    kept = {r.doc_id for r in in_known_language(more).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in docs.select("doc_id").collect()}
+
+
 def test_rare_languages_are_learnt(spark):
     """Made-up languages, one of them with 3 of 4,003 documents."""
     rng = np.random.default_rng(2)
