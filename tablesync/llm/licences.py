@@ -5,12 +5,20 @@ words run through it; at each word it knows the longest passage ending there
 that occurs in some template.  Long matches of one template are chained into the
 span that they cover, and the share of the template covered is its score.
 
+Templates are the notices that name a licence and, in an automaton of their own,
+whole licence texts.  A notice needs a share of its words; from a whole text a
+long enough passage counts by its own length, wherever it stands in the text.
+Passages that several licences share get the label of each.  Of CC BY-NC only the
+notice is known.
+
 Null texts count as empty; a document without a match keeps null positions,
 empty labels and score 0.  Copies get equal rows.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +40,18 @@ TEMPLATES = {
     "mpl": "this source code form is subject to the terms of the mozilla public license",
 }
 
+#: Labels of the whole texts in ``licence_texts``.
+WHOLE_TEXTS = ("apache", "bsd", "gpl", "isc", "mit", "mpl")
+
+
+def whole_texts() -> dict[str, str]:
+    """The words of whole licence texts, by label."""
+    out = {}
+    for label in WHOLE_TEXTS:
+        words = Words(pa.array([(files(__package__) / "licence_texts" / f"{label}.txt").read_text("utf-8")]), ALPHANUMERIC, True)
+        out[label] = " ".join(bytes(words.data[a:b]).decode() for a, b in zip(words.start, words.end))
+    return out
+
 
 class SuffixAutomaton:
     """Every passage of several word sequences; state 0 is the empty passage."""
@@ -95,6 +115,13 @@ class Matcher:
         self.automaton = SuffixAutomaton(sequence)
         self.phrases = [(tuple(s), label) for s, label in zip(sequence, phrases.values())]
         self.templates = [(s, label) for s, label in zip(sequence[len(phrases) :], templates)]
+        #: For each template, where each pair of words stands.
+        self.places: list[dict[tuple[int, int], list[int]]] = []
+        for template, _ in self.templates:
+            at: dict[tuple[int, int], list[int]] = {}
+            for k, pair in enumerate(zip(template, template[1:])):
+                at.setdefault(pair, []).append(k)
+            self.places.append(at)
         self.pairs = np.zeros((len(number), len(number)), bool)
         for s in sequence:
             self.pairs[s[:-1], s[1:]] = True
@@ -131,26 +158,41 @@ class Matcher:
         return found, longest
 
 
-def _chained(matcher: Matcher, words: list[int], matches: list[tuple[int, int]], gap: int) -> dict[str, float]:
-    """For each template, the largest share of its words that matches in order cover within one span."""
-    out = {}
-    for template, label in matcher.templates:
-        best = covered = 0
-        place, end = 0, None
+def _runs(matcher: Matcher, words: Words, hashes: np.ndarray, least: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """Each word's number, and ``text, first, last`` word of the runs of at least ``least`` words whose pairs templates have."""
+    numbers = matcher.numbers(hashes)
+    pair = np.zeros(len(numbers) + 1, bool)
+    if len(numbers) > 1:
+        a, b = numbers[:-1], numbers[1:]
+        pair[1:-1] = (a >= 0) & (b >= 0) & matcher.pairs[a, b]
+    pair[words.first] = False  # no match crosses from one text into the next
+    begin = np.flatnonzero(pair[1:] & ~pair[:-1])
+    end = np.flatnonzero(pair[:-1] & ~pair[1:])
+    long = end - begin + 1 >= least
+    begin, end = begin[long], end[long]
+    owner = np.searchsorted(words.first, begin, "right") - 1
+    return numbers, list(zip(owner.tolist(), begin.tolist(), end.tolist()))
+
+
+def _chained(matcher: Matcher, words: list[int], matches: list[tuple[int, int]], gap: int) -> list[tuple[str, int, int, int, float]]:
+    """``label, start, end, covered, share`` of each span that matches in order cover: its words, and their share of the template."""
+    out = []
+    for (template, label), places in zip(matcher.templates, matcher.places):
+        covered = place = begin = 0
+        end = None
         for start, length in matches:
             passage = words[start : start + length]
-            for near in (place, 0):
-                at = next((k for k in range(near, len(template) - length + 1) if template[k : k + length] == passage), -1)
-                if at >= 0:
-                    break
-            if at < 0:
+            found = [k for k in places.get(tuple(passage[:2]), ()) if template[k : k + length] == passage]
+            if not found:
                 continue
+            at = next((k for k in found if k >= place), found[0])
             if end is None or start - end > gap or at < place:
-                covered = 0
+                if covered:
+                    out.append((label, begin, end, covered, covered / len(template)))
+                covered, begin = 0, start
             covered, place, end = covered + length, at + length, start + length
-            best = max(best, covered)
-        if best:
-            out[label] = best / len(template)
+        if covered:
+            out.append((label, begin, end, covered, covered / len(template)))
     return out
 
 
@@ -161,43 +203,46 @@ def licence_spans(
     min_cover: float = 0.3,
     min_words: int = 5,
     gap: int = 4,
+    long_words: int = 12,
 ) -> DataFrame:
     """Licences of each document: places of ``phrases``, and templates of which chained matches cover enough.
 
     A template counts if at least ``min_cover`` of it and ``min_words`` words are
-    covered, with no more than ``gap`` other words between matches.
+    covered, with no more than ``gap`` other words between matches.  Of a whole
+    licence text ``long_words`` words are enough, in matches of ``min_words`` or more.
+    ``spans`` has the label, first word and word after the last of each place.
     """
     matcher = Matcher(phrases, templates)
-    sizes = {label: len(t) for t, label in matcher.templates}
+    whole = Matcher({}, whole_texts())
 
     def scanned(batches):
         for piece in pieces(batches):
             words = Words(piece.column("text"), ALPHANUMERIC, True)
-            numbers = matcher.numbers(words.hashes())
-            pair = np.zeros(len(numbers) + 1, bool)
-            if len(numbers) > 1:
-                a, b = numbers[:-1], numbers[1:]
-                pair[1:-1] = (a >= 0) & (b >= 0) & matcher.pairs[a, b]
-            pair[words.first] = False  # no match crosses from one text into the next
-            begin = np.flatnonzero(pair[1:] & ~pair[:-1])
-            end = np.flatnonzero(pair[:-1] & ~pair[1:]) + 0
+            hashes = words.hashes()
             places: dict[int, list] = {}
-            matches: dict[int, list] = {}
-            owner = np.searchsorted(words.first, begin, "right") - 1
-            for i, a, b in zip(owner.tolist(), begin.tolist(), end.tolist()):
-                found, longest = matcher.scan(numbers[a : b + 1].tolist(), a)
-                places.setdefault(i, []).extend(found)
-                matches.setdefault(i, []).extend(longest)
+            spans: dict[int, list] = {}
+            for known, least in ((matcher, 2), (whole, min_words)):
+                numbers, runs = _runs(known, words, hashes, least)
+                matches: dict[int, list] = {}
+                for i, a, b in runs:
+                    first = int(words.first[i])
+                    found, longest = known.scan(numbers[a : b + 1].tolist(), a - first)
+                    places.setdefault(i, []).extend(found)
+                    matches.setdefault(i, []).extend(m for m in longest if m[1] >= least)
+                for i, own in matches.items():
+                    if not own:
+                        continue
+                    text = numbers[words.first[i] : words.first[i + 1]].tolist()
+                    for label, begin, end, covered, share in _chained(known, text, own, gap):
+                        if covered >= min_words and share >= min_cover or known is whole and covered >= long_words:
+                            spans.setdefault(i, []).append((label, begin, end, share))
             rows = []
-            for i, (n, first) in enumerate(zip(words.counts.tolist(), words.first.tolist())):
-                found = places.get(i, [])
-                starts = [s - first for s, _ in found]
+            for i, n in enumerate(words.counts.tolist()):
+                found, quoted = places.get(i, []), spans.get(i, [])
+                starts = [s for s, _ in found]
                 base = {matcher.phrases[p][1] for _, p in found}
-                cover = {}
-                if i in matches:
-                    own = [(s - first, k) for s, k in matches[i]]
-                    cover = _chained(matcher, numbers[first : first + n].tolist(), own, gap)
-                more = {k for k, v in cover.items() if v >= min_cover and v * sizes[k] >= min_words - 1e-9}
+                named = [(matcher.phrases[p][1], s, s + len(matcher.phrases[p][0])) for s, p in found]
+                all_spans = sorted({*named, *(q[:3] for q in quoted)}, key=lambda x: (x[1], x[2], x[0]))
                 rows.append(
                     {
                         "n_words": n,
@@ -205,8 +250,9 @@ def licence_spans(
                         "first_word": min(starts, default=None),
                         "last_word": max(starts, default=None),
                         "base_labels": ",".join(sorted(base)),
-                        "labels": ",".join(sorted(base | more)),
-                        "score": 1.0 if base else max((cover[k] for k in more), default=0.0),
+                        "labels": ",".join(sorted(base | {q[0] for q in quoted})),
+                        "score": 1.0 if base else min(1.0, max((q[3] for q in quoted), default=0.0)),
+                        "spans": [dict(zip(("label", "start", "end"), x)) for x in all_spans],
                     }
                 )
             columns = {k: pa.array([r[k] for r in rows], t) for k, t in _TYPES.items()}
@@ -214,7 +260,7 @@ def licence_spans(
 
     schema = (
         "doc_id long, n_words long, n_base long, first_word long, last_word long, "
-        "base_labels string, labels string, score double"
+        "base_labels string, labels string, score double, spans array<struct<label string, start long, end long>>"
     )
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scanned, schema)
 
@@ -227,6 +273,7 @@ _TYPES = {
     "base_labels": pa.string(),
     "labels": pa.string(),
     "score": pa.float64(),
+    "spans": pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64())])),
 }
 
 

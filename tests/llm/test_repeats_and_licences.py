@@ -65,6 +65,17 @@ def test_licences_match_brute_force(spark):
     assert licence_spans(frame(spark, [])).count() == 0
 
 
+def test_later_parts_of_licences_are_found(spark):
+    warranty = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO'
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    clause = "Neither the name of the University nor the names of its contributors may be used to endorse or promote products"
+    rows = [(0, "one two " + warranty + " three"), (1, isc), (2, "// " + clause), (3, "a walk in the park with or without a dog")]
+    got = {r.doc_id: r for r in licence_spans(frame(spark, rows)).collect()}
+    assert [got[i].labels for i in range(4)] == ["mit", "isc", "bsd", ""]
+    assert [tuple(x) for x in got[0].spans] == [("mit", 2, 21)]
+    assert got[3].spans == []
+
+
 def test_sorted_cells_survive_packing():
     steps = np.array([0, 0, 1, 254, 255, 256, 510, 60000])
     data, ends = repeats._packed(steps)
