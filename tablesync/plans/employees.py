@@ -9,6 +9,8 @@ together with it.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -114,7 +116,9 @@ def filtered_delta(
         params={"empnoQualifier": threshold},
     )
     load(spark, job)
-    return spark.read.parquet(target.path or "")
+    appended = read_target(spark, replace(target, read_also=()))
+    assert appended is not None
+    return appended
 
 
 def new_target(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,13 +8,11 @@ stamped with ``load_date`` and ``load_id``.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.encoding import with_row_hash
-from tablesync.operators.changes import anti_join, delta_by_hash, delta_by_row, latest_per_key, target_fingerprints
+from tablesync.operators.changes import delta_by_hash, delta_by_row, latest_per_key, target_fingerprints
 from tablesync.operators.transforms import (
     audit_pairs,
     cast_columns,
@@ -27,8 +25,7 @@ from tablesync.functions.slots import render
 from tablesync.plans.loads import LoadJob, load, write_rows
 from tablesync.plans.rules import lost_values, rules_for_job
 from tablesync.plans.tables import fresh_target, growing_target, read_table, table_source
-from tablesync.session import work_dir
-from tablesync.sinks import Target, read_target, write
+from tablesync.sinks import Target, write
 from tablesync.sources.landed import lines_under, parse_lines, quarantine_lines
 from tablesync.sources.readers import Source
 
@@ -119,9 +116,13 @@ def _appended(spark: SparkSession, job: LoadJob) -> DataFrame:
     return result.rows.select(*FEED_COLUMNS)
 
 
+def hash_delta_job(spark: SparkSession, folder: str, target: Target | None = None) -> LoadJob:
+    return _feed_job(spark, folder, "feed_hash_delta", keys=("keycol",), target=target)
+
+
 def supplied_hash_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append feed rows whose (keycol, row_hash) pair feed_loaded lacks."""
-    return _appended(spark, _feed_job(spark, folder, "feed_hash_delta", keys=("keycol",)))
+    return _appended(spark, hash_delta_job(spark, folder))
 
 
 def latest_hash_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,96 +246,6 @@ def typed_losses(spark: SparkSession, folder: str) -> DataFrame:
     return lost_values(feed(spark, folder), rules, ["keycol", "extract_date", "row_hash"])
 
 
-PROGRESS = "day date, load_id bigint, load_date timestamp_ntz, finished boolean"
-
-
-def finished_days(spark: SparkSession, progress: str, loaded: DataFrame) -> set[_dt.date]:
-    """Days that a backfill finished, from its records (two small rows per day).
-
-    A day that was started but not recorded as finished counts if its rows are in
-    ``loaded``: the run stopped between the append and the record.
-    """
-    try:
-        rows = spark.read.schema(PROGRESS).parquet(progress).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return set()
-        raise
-    done = {r.day for r in rows if r.finished}
-    for r in rows:
-        if r.day not in done:
-            own = (F.col("load_id") == r.load_id) & (F.col("load_date") == F.lit(r.load_date).cast("timestamp_ntz"))
-            if loaded.where(own).take(1):
-                done.add(r.day)
-    return done
-
-
-def backfill(
-    spark: SparkSession,
-    folder: str,
-    first_day: str = "2024-11-01",
-    last_day: str = "2024-11-07",
-    target: Target | None = None,
-    progress: str | None = None,
-) -> DataFrame:
-    """Load a range of extract days one by one, each day seeing earlier days' appends.
-
-    The target's latest version per key is computed once and then carried
-    from day to day as a checkpointed state of one row per key, so a day
-    costs a pass over that day's rows and the key state, not over the whole
-    history.  Every started and every finished day is recorded in ``progress`` (by default a
-    folder ``_backfill_days`` inside the target, which table scans ignore);
-    a rerun, or a resume after a stop, starts at the first day not recorded,
-    so running a range again appends nothing and a range split into
-    consecutive runs appends the same rows.  Returns the rows this call
-    appended, with ``load_day``.
-    """
-    target = target or growing_target(spark, folder, "feed_loaded")
-    if not (progress or target.path):
-        raise ValueError("a backfill into a target without a path needs a progress folder")
-    progress = progress or f"{target.path}/_backfill_days"
-    loaded = read_target(spark, target)
-    assert loaded is not None
-    done = finished_days(spark, progress, loaded)
-    start = _dt.date.fromisoformat(first_day)
-    end = _dt.date.fromisoformat(last_day)
-    days = [start + _dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    days = [d for d in days if d not in done]
-    if not days:
-        empty = feed(spark, folder).limit(0).select(*FEED_COLUMNS)
-        return empty.withColumn("load_day", F.lit(None).cast("date"))
-    job_row = _job_row(spark, folder, "feed_by_extract_date")
-    predicate = choose_filter(job_row["extract_filter"], job_row["filter_clause"])
-    work_dir(spark)
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(
-            rows, ["keycol"], [rows["load_date"].desc_nulls_last(), rows["row_hash"].asc_nulls_last()]
-        ).select("keycol", "row_hash", "load_date")
-
-    state = latest(loaded.select("keycol", "row_hash", "load_date")).checkpoint(eager=True)
-    top = loaded.agg(F.max("load_date").alias("d"), F.max("load_id").alias("i")).first()
-    stamp, batch = top["d"], top["i"] or 0
-    outputs = []
-    for day in days:
-        rows = extract_filter(feed(spark, folder), predicate, {"extract_date": day.isoformat()})
-        new = anti_join(rows, state, ["keycol", "row_hash"]).checkpoint(eager=True)
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        stamp = max(now, stamp + _dt.timedelta(seconds=1)) if stamp else now
-        batch += 1
-        stamped = new.withColumns({"load_date": F.lit(stamp).cast("timestamp_ntz"), "load_id": F.lit(batch).cast("bigint")})
-        record = lambda done: spark.createDataFrame([(day, batch, stamp, done)], PROGRESS).write.mode("append").parquet(progress)
-        record(False)
-        write(conform_to_target(stamped, loaded.schema), target, "append")
-        state = latest(state.unionByName(stamped.select("keycol", "row_hash", "load_date"))).checkpoint(eager=True)
-        record(True)
-        outputs.append(new.select(*FEED_COLUMNS).withColumn("load_day", F.lit(day)))
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out
-
-
 def new_keys_estimate(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct feed keys, and of those, keys feed_loaded lacks.
 

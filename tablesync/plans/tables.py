@@ -31,11 +31,13 @@ def growing_target(spark: SparkSession, folder: str, name: str) -> Target:
     """Target ``name`` of ``folder``: its rows are read, new rows go to a work folder.
 
     The existing table is never modified; appended rows land in a folder of
-    their own and both are read together for every later comparison.
+    their own and both are read together for every later comparison.  Each
+    run's rows are seen once all are written.
     """
     return Target(
         format="parquet",
         path=new_run_dir(spark, name),
         table=name,
         read_also=(table_path(folder, name),),
+        by_run=True,
     )

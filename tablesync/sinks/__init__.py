@@ -8,6 +8,7 @@ and never by re-reading a target that has just changed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -15,6 +16,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.sinks.runs import read_runs, show_runs, write_run
 from tablesync.sources.readers import JDBC_FORMATS, WAREHOUSE_FORMATS
 from tablesync.sources.warehouse import warehouse_options
 
@@ -43,7 +45,8 @@ class Target:
     ``table`` (Spark catalog) or ``snowflake``.  ``read_also`` lists further
     read-only folders that hold earlier rows of the same table (for example
     an archived history); they take part in every comparison but are never
-    written.
+    written.  A file target ``by_run`` shows the rows of a run only once all are
+    written, and a stopped run leaves nothing to its readers (:mod:`tablesync.sinks.runs`).
     """
 
     format: str = "parquet"
@@ -54,6 +57,7 @@ class Target:
     schema: str | None = None
     warehouse: str | None = None
     read_also: tuple[str, ...] = ()
+    by_run: bool = False
 
     @property
     def name(self) -> str:
@@ -84,8 +88,10 @@ def _is_missing(err: Exception) -> bool:
     return (condition or "").split(".")[0] in MISSING_CONDITIONS or bool(_sql_states(err) & MISSING_STATES)
 
 
-def _read_one(spark: SparkSession, target: Target, path: str | None) -> DataFrame:
+def _read_one(spark: SparkSession, target: Target, path: str | None) -> DataFrame | None:
     fmt = target.format.lower()
+    if target.by_run:
+        return read_runs(spark, path or "", fmt, target.options)
     if fmt in JDBC_FORMATS:
         return spark.read.format("jdbc").options(**target.options).option("dbtable", _qualified(target)).load()
     if fmt in WAREHOUSE_FORMATS:
@@ -113,7 +119,8 @@ def read_target(spark: SparkSession, target: Target) -> DataFrame | None:
     for extra in target.read_also:
         frames.append(spark.read.format(target.format).load(extra))
     try:
-        frames.append(_read_one(spark, target, target.path))
+        found = _read_one(spark, target, target.path)
+        frames += [found] if found is not None else []
     except Exception as err:
         if not _is_missing(err):
             raise
@@ -128,19 +135,19 @@ def read_target(spark: SparkSession, target: Target) -> DataFrame | None:
 def target_exists(spark: SparkSession, target: Target) -> bool:
     """Whether the written part of the target exists."""
     try:
-        _read_one(spark, target, target.path)
-        return True
+        return _read_one(spark, target, target.path) is not None
     except Exception as err:
         if _is_missing(err):
             return False
         raise
 
 
-def write(df: DataFrame, target: Target, mode: str = "append") -> int:
+def write(df: DataFrame, target: Target, mode: str = "append", run: str | None = None) -> int:
     """Write ``df`` and return the number of rows written.
 
     ``ignore`` and ``error`` are decided before any row is written, so an
-    ``error`` run leaves the target as it was.
+    ``error`` run leaves the target as it was.  ``run`` names the rows in a target
+    ``by_run``; a name that it has already is replaced.
     """
     mode = normalise_mode(mode)
     if mode == "delta":
@@ -165,5 +172,10 @@ def write(df: DataFrame, target: Target, mode: str = "append") -> int:
     else:
         if not target.path:
             raise ValueError("a file target needs a path")
+        if target.by_run:
+            run = run or f"run-{uuid.uuid4().hex[:12]}"
+            folder = write_run(observed, target.path, run, fmt, target.options)
+            show_runs(spark, target.path, {run: folder}, keep=mode != "overwrite")
+            return int(obs.get.get("rows", 0))
         observed.write.format(fmt).options(**target.options).mode(spark_mode).save(target.path)
     return int(obs.get.get("rows", 0))

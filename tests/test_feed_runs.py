@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tablesync.plans import feed
+from tablesync.plans import backfill, feed
 from tablesync.plans.tables import growing_target
 from tablesync.sources.landed import parse_lines
 from tablesync.streaming import feed as streams
@@ -37,11 +37,11 @@ def test_backfill_matches_a_day_by_day_replay(spark, sf):
         loaded += [(r.keycol, r.row_hash, stamp) for r in new]
         day += dt.timedelta(days=1)
     target = growing_target(spark, sf, "feed_loaded")
-    first = feed.backfill(spark, sf, "2024-11-01", "2024-11-03", target=target)
-    rest = feed.backfill(spark, sf, "2024-11-01", "2024-11-07", target=target)
+    first = backfill.backfill(spark, sf, "2024-11-01", "2024-11-03", target=target)
+    rest = backfill.backfill(spark, sf, "2024-11-01", "2024-11-07", target=target)
     got = [(r.keycol, r.row_hash, r.load_day) for r in first.unionByName(rest).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
-    assert feed.backfill(spark, sf, "2024-11-01", "2024-11-07", target=target).count() == 0
+    assert backfill.backfill(spark, sf, "2024-11-01", "2024-11-07", target=target).count() == 0
 
 
 def test_files_load_reads_only_the_folder(spark, sf):

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
+from tablesync import sinks
 from tablesync.functions.slots import render_sql_literals
 from tablesync.operators.transforms import extract_filter
-from tablesync.plans import employees, feed, star
-from tablesync.plans.loads import IncompleteLoadError, LoadJob, load
+from tablesync.plans import backfill, employees, feed, star
+from tablesync.plans.loads import IncompleteLoadError, LoadJob, load, run_load
 from tablesync.plans.tables import growing_target
-from tablesync.sinks import Target
+from tablesync.sinks import Target, read_target
+from tablesync.sinks.runs import show_runs, write_run
 from tablesync.sources.readers import Source
 from tests.compare import assert_same
 
@@ -54,16 +58,50 @@ def test_replay_gives_each_employee_to_the_first_run_that_takes_it(spark, sf):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
-def test_backfill_stopped_before_its_record_appends_nothing_twice(spark, sf):
+@pytest.mark.parametrize("finished", [0, 1, 2])
+def test_backfill_stopped_while_writing_ends_like_one_run(spark, sf, monkeypatch, finished):
+    def rows(target):
+        return sorted(read_target(spark, replace(target, read_also=())).drop("load_date", "load_id").collect(), key=str)
+
+    whole, stopped = growing_target(spark, sf, "feed_loaded"), growing_target(spark, sf, "feed_loaded")
+    expected = backfill.backfill(spark, sf, "2024-11-01", "2024-11-03", target=whole).count()
+    shown = []
+
+    def stop(spark, path, folders, keep=True):
+        # The files of one more day are written, but the run ends before readers see them.
+        if len(shown) == finished:
+            raise KeyboardInterrupt
+        shown.append(path)
+        show_runs(spark, path, folders, keep)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "show_runs", stop)
+        with pytest.raises(KeyboardInterrupt):
+            backfill.backfill(spark, sf, "2024-11-01", "2024-11-03", target=stopped)
+    backfill.backfill(spark, sf, "2024-11-01", "2024-11-03", target=stopped)
+    assert rows(stopped) == rows(whole) and len(rows(whole)) == expected > 0
+    assert backfill.backfill(spark, sf, "2024-11-01", "2024-11-03", target=stopped).count() == 0
+
+
+@pytest.mark.parametrize("written", ["nothing", "some files", "all files"])
+def test_delta_load_stopped_while_writing_shows_all_rows_or_none(spark, sf, monkeypatch, written):
     target = growing_target(spark, sf, "feed_loaded")
-    progress = f"{target.path}-days"
-    first = feed.backfill(spark, sf, "2024-11-01", "2024-11-01", target=target, progress=progress)
-    assert first.count() > 0
-    # As after a stop between the append and the record: only the start is recorded.
-    started = spark.read.parquet(progress).where("not finished")
-    started.write.parquet(f"{progress}-stopped")
-    again = feed.backfill(spark, sf, "2024-11-01", "2024-11-01", target=target, progress=f"{progress}-stopped")
-    assert again.count() == 0
+    job = feed.hash_delta_job(spark, sf, target)
+    before = read_target(spark, target).count()
+
+    def stop(rows, path, run, fmt, options):
+        if written != "nothing":
+            write_run(rows if written == "all files" else rows.limit(5), path, run, fmt, options)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "write_run", stop)
+        assert run_load(spark, job).status == "failed"
+    assert read_target(spark, target).count() == before
+    first = load(spark, job).rows_written
+    assert first == feed.supplied_hash_load(spark, sf).count() > 0
+    assert read_target(spark, target).count() == before + first
+    assert load(spark, job).rows_written == 0
 
 
 def test_failed_datasets_are_named_after_the_others_are_written(spark, sf):
