@@ -132,6 +132,12 @@ def parse_fractional(c: Column, dtype: T.DataType) -> Column:
     return F.when(text != "", text.try_cast(dtype))
 
 
+def parse_timestamp(c: Column, dtype: T.DataType) -> Column:
+    """ISO text of a day, or of a day and time with up to six fraction digits, as a wall time of the session zone."""
+    ok = c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z")
+    return F.when(ok, c.try_cast(dtype))
+
+
 def convert(c: Column, source: T.DataType, target: str, fmt: str | None = None) -> Column:
     """Convert a column to the Spark type named ``target`` without failing.
 
@@ -141,10 +147,9 @@ def convert(c: Column, source: T.DataType, target: str, fmt: str | None = None)
     if isinstance(source, T.StringType):
         if isinstance(dtype, T.DateType):
             return parse_datetime(c, fmt or "yyyy-MM-dd", "date")
-        if isinstance(dtype, T.TimestampNTZType):
-            return parse_datetime(c, fmt or "yyyy-MM-dd HH:mm:ss", "timestamp_ntz")
-        if isinstance(dtype, T.TimestampType):
-            return parse_datetime(c, fmt or "yyyy-MM-dd HH:mm:ss", "timestamp")
+        if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+            kind = "timestamp" if isinstance(dtype, T.TimestampType) else "timestamp_ntz"
+            return parse_datetime(c, fmt, kind) if fmt else parse_timestamp(c, dtype)
         if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
             return parse_integer(c, dtype)
         if isinstance(dtype, T.DecimalType):

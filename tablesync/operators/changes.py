@@ -11,7 +11,7 @@ ends in one left anti join:
 Scale notes.  The target side is reduced to its distinct comparison columns
 before the join; Spark does this as a partial (map-side) aggregation, so a
 key repeated a billion times in the target ships once per map task.  NULL-safe
-keys are rewritten as ``(coalesce(k, default), k IS NULL)`` pairs with plain
+keys are rewritten as ``(coalesce(k, default), state)`` pairs with plain
 equality, so the distinct and the join share one hash partitioning and the
 join adds no second shuffle of the target.  No side is ever forced into a
 broadcast: the target is the side that grows.  Skewed source keys are split
@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.functions.encoding import hash_columns
+from tablesync.functions.encoding import hash_columns, piece
+from tablesync.functions.parsing import convert
 
 _KEY = "__k"
 
@@ -58,29 +59,43 @@ def _real(df: DataFrame, name: str) -> T.StructField:
     raise ValueError(f"unknown column {name!r}; columns are {df.columns}")
 
 
-def null_safe_keys(df: DataFrame, columns: Sequence[str], wall_times: Sequence[bool] = ()) -> list[Column]:
+def comparison_types(
+    source: DataFrame, target: DataFrame, source_columns: Sequence[str], target_columns: Sequence[str]
+) -> list[T.DataType]:
+    """The type in which each pair of columns is compared: the target's.
+
+    Timestamps with and without a zone meet as wall times of the session zone.
+    """
+    types = []
+    for s, t in zip(source_columns, target_columns):
+        mine, theirs = _real(source, s).dataType, _real(target, t).dataType
+        zones = {type(mine), type(theirs)} == {T.TimestampType, T.TimestampNTZType}
+        types.append(T.TimestampNTZType() if zones else theirs)
+    return types
+
+
+def null_safe_keys(df: DataFrame, columns: Sequence[str], types: Sequence[T.DataType] | None = None) -> list[Column]:
     """Plain-equality join keys that make NULL equal NULL.
 
-    Each column becomes ``coalesce(c, default)`` plus ``c IS NULL``.  Types
-    without a simple default (arrays, maps, structs) are compared through the
-    SHA-256 of their canonical text instead.  Zoned timestamps compare as
-    instants, or as wall times of the session zone where ``wall_times`` says
-    that the other side has no zone.
+    Each column, converted to its entry in ``types``, becomes ``coalesce(c, default)``
+    plus its state: a value, NULL, or one that does not convert and so equals nothing
+    in a table of that type.  Types without a simple default (arrays, maps, structs) are
+    compared through the SHA-256 of their canonical text instead.  Zoned timestamps
+    compare as instants.
     """
     keys: list[Column] = []
     for i, name in enumerate(columns):
         f = _real(df, name)
-        c = df[f"`{f.name}`"]
-        default = _default(f.dataType)
-        if isinstance(f.dataType, T.TimestampType):
-            wall = i < len(wall_times) and wall_times[i]
-            c = c.cast("timestamp_ntz") if wall else F.unix_micros(c)
-            default = _default(T.TimestampNTZType() if wall else T.LongType())
+        raw = df[f"`{f.name}`"]
+        dtype = types[i] if types else f.dataType
+        c = raw if f.dataType == dtype else convert(raw, f.dataType, dtype.simpleString())
+        state = F.when(raw.isNull(), 1).when(c.isNull(), 2).otherwise(0)
+        if isinstance(dtype, T.TimestampType):
+            c, dtype = F.unix_micros(c), T.LongType()
+        default = _default(dtype)
         if default is None:
-            keys.append(hash_columns(df, [f.name]))
-            continue
-        keys.append(F.coalesce(c, default))
-        keys.append(c.isNull())
+            c, default = F.sha2(piece(c, dtype), 256), F.lit("")
+        keys += [F.coalesce(c, default), state]
     return keys
 
 
@@ -92,20 +107,17 @@ def anti_join(
 ) -> DataFrame:
     """Source rows whose columns equal (NULL-safe) those of no target row.
 
-    Every source row is kept or dropped on its own, so repeated source rows
+    Values are compared in the target's types, so text such as ``0042`` equals the
+    number 42.  Every source row is kept or dropped on its own, so repeated source rows
     all survive, and a row appears at most once however many target rows
     share its values.
     """
     target_columns = list(target_columns or source_columns)
     if len(target_columns) != len(source_columns):
         raise ValueError("source and target comparison columns differ in number")
-    kinds = [
-        {type(_real(source, s).dataType), type(_real(target, t).dataType)}
-        for s, t in zip(source_columns, target_columns)
-    ]
-    wall_times = [T.TimestampNTZType in k for k in kinds]
-    src_keys = null_safe_keys(source, source_columns, wall_times)
-    tgt_keys = null_safe_keys(target, target_columns, wall_times)
+    types = comparison_types(source, target, source_columns, target_columns)
+    src_keys = null_safe_keys(source, source_columns, types)
+    tgt_keys = null_safe_keys(target, target_columns, types)
     names = [f"{_KEY}{i}" for i in range(len(src_keys))]
     left = source.select("*", *[k.alias(n) for k, n in zip(src_keys, names)])
     right = target.select(*[k.alias(n) for k, n in zip(tgt_keys, names)]).distinct()
