@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType
 
 from tablesync.functions.parsing import parse_integer
 from tablesync.operators.changes import delta_by_key, delta_by_row, target_fingerprints
+from tablesync.operators.reconcile import reconcile
 from tablesync.operators.transforms import audit_columns, audit_pairs
 from tablesync.functions.slots import render
 from tablesync.plans.loads import LoadJob, load
@@ -56,6 +57,12 @@ def skipped_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changed.join(keyed_in, "emp_no", "left_semi").select(*EMPLOYEE_COLUMNS)
 
 
+def reconciled(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee numbers that the warehouse lacks, has too many of, or holds with other values."""
+    source, loaded = read_table(spark, folder, "employees"), read_table(spark, folder, "employees_loaded")
+    return reconcile(source, loaded, "emp_no", EMPLOYEE_COLUMNS)
+
+
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append every employees row to a new target, no comparison."""
     job = LoadJob("emp_full_copy", table_source(folder, "employees"), fresh_target(spark, "employees_copy"))
@@ -289,3 +296,20 @@ SELECT e.*, (SELECT value FROM vals WHERE var_name = 'extract_date') AS load_dat
        (SELECT value FROM vals WHERE var_name = 'batch_id') AS load_batch
 FROM employees e
 """
+
+EMPLOYEES_RECONCILED_SQL = """
+WITH k AS (SELECT emp_no FROM employees UNION SELECT emp_no FROM employees_loaded),
+c AS (SELECT k.emp_no, count(l.emp_no) AS loaded_rows, bool_or(s.emp_no IS NOT NULL) AS known,
+  coalesce(bool_or(l.birth_date = s.birth_date), false) AS b, coalesce(bool_or(l.first_name = s.first_name), false) AS f,
+  coalesce(bool_or(l.last_name = s.last_name), false) AS n, coalesce(bool_or(l.gender = s.gender), false) AS g,
+  coalesce(bool_or(l.hire_date = s.hire_date), false) AS h,
+  coalesce(bool_or((l.birth_date, l.first_name, l.last_name, l.gender, l.hire_date)
+    = (s.birth_date, s.first_name, s.last_name, s.gender, s.hire_date)), false) AS same
+  FROM k LEFT JOIN employees s USING (emp_no) LEFT JOIN employees_loaded l ON l.emp_no = k.emp_no GROUP BY k.emp_no),
+r AS (SELECT *, CASE WHEN loaded_rows = 0 THEN 'missing' WHEN NOT known THEN 'extra' WHEN NOT same THEN 'changed'
+  WHEN loaded_rows > 1 THEN 'repeated' END AS status FROM c)
+SELECT emp_no, status, loaded_rows, CASE WHEN status = 'changed' THEN list_filter([CASE WHEN NOT b THEN 'birth_date' END,
+  CASE WHEN NOT f THEN 'first_name' END, CASE WHEN NOT n THEN 'last_name' END, CASE WHEN NOT g THEN 'gender' END,
+  CASE WHEN NOT h THEN 'hire_date' END], lambda x: x IS NOT NULL) END AS changed_columns
+FROM r WHERE status IS NOT NULL
+"""

@@ -8,11 +8,14 @@ stamped with ``load_date`` and ``load_id``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.encoding import with_row_hash
 from tablesync.operators.changes import delta_by_hash, delta_by_row, latest_per_key, target_fingerprints
+from tablesync.operators.history import validity_periods
 from tablesync.operators.transforms import (
     audit_pairs,
     cast_columns,
@@ -22,7 +25,7 @@ from tablesync.operators.transforms import (
     parse_formats,
 )
 from tablesync.functions.slots import render
-from tablesync.plans.loads import LoadJob, load, write_rows
+from tablesync.plans.loads import LoadJob, LostValueError, load, run_load, write_rows
 from tablesync.plans.rules import lost_values, rules_for_job
 from tablesync.plans.tables import fresh_target, growing_target, read_table, table_source
 from tablesync.sinks import Target, write
@@ -58,6 +61,11 @@ def latest_state(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def history_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each key had each row_hash, with the value it stood for."""
+    return validity_periods(read_table(spark, folder, "feed_loaded"), "keycol", "load_date", "row_hash", ["valuecol"])
+
+
 def row_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows equal to no feed_loaded row on the five shared columns."""
     return delta_by_row(feed(spark, folder), read_table(spark, folder, "feed_loaded"))
@@ -218,23 +226,45 @@ def files_load(
     return write_rows(spark, delta, job).select("keycol", "valuecol", "src_timestamp", "src_date", "row_hash")
 
 
+def typed_job(spark: SparkSession, folder: str, task_id: str, target: Target, strict: bool = False) -> LoadJob:
+    """The cast_rules job: rename, parse and cast the feed by its column rules, and add run_id."""
+    job_row = _job_row(spark, folder, "cast_rules")
+    return LoadJob(
+        "cast_rules",
+        table_source(folder, "employee_feed"),
+        target,
+        mode="append",
+        rules=rules_for_job(read_table(spark, folder, "column_rules"), "cast_rules"),
+        audit={k: render(v, {"taskExctnId": task_id}) for k, v in audit_pairs(job_row["extra_dws_columns"])},
+        strict_rules=strict,
+    )
+
+
+def strict_typed_load(
+    spark: SparkSession, folder: str, task_id: str = "task-0001", target: Target | None = None
+) -> DataFrame:
+    """Load the typed feed only if every value converts; one row reports how it went.
+
+    Values are checked while the rows are written.  Readers of the target see the
+    rows only after that, so a value that does not convert leaves it as it was; the
+    report then names the column and the text.
+    """
+    target = target or replace(fresh_target(spark, "feed_typed"), by_run=True)
+    result = run_load(spark, typed_job(spark, folder, task_id, target, strict=True))
+    lost = result.cause
+    if lost is not None and not isinstance(lost, LostValueError):
+        raise lost
+    row = ("failed", 0, lost.column, lost.raw) if lost else ("loaded", result.rows_written, None, None)
+    return spark.createDataFrame([row], "status string, rows_written long, column string, raw string")
+
+
 def typed_load(spark: SparkSession, folder: str, task_id: str = "task-0001") -> DataFrame:
     """Rename, parse and cast the feed by the cast_rules job's rules, plus run_id.
 
     The typed rows are appended to a new ``feed_typed`` table, which is returned.
     Values that turned NULL are written beside it, to ``feed_typed_lost``.
     """
-    rules = rules_for_job(read_table(spark, folder, "column_rules"), "cast_rules")
-    job_row = _job_row(spark, folder, "cast_rules")
-    audit = {k: render(v, {"taskExctnId": task_id}) for k, v in audit_pairs(job_row["extra_dws_columns"])}
-    job = LoadJob(
-        "cast_rules",
-        table_source(folder, "employee_feed"),
-        fresh_target(spark, "feed_typed"),
-        mode="append",
-        rules=rules,
-        audit=audit,
-    )
+    job = typed_job(spark, folder, task_id, fresh_target(spark, "feed_typed"))
     load(spark, job)
     write(typed_losses(spark, folder), fresh_target(spark, "feed_typed_lost"), "append")
     return spark.read.parquet(job.target.path or "")
@@ -340,3 +370,12 @@ FEED_BY_EXTRACT_DATE_SQL = _LATEST_CTE + """
 SELECT f.* FROM employee_feed f LEFT JOIN latest l ON l.keycol IS NOT DISTINCT FROM f.keycol
 WHERE f.extract_date = '2024-11-15' AND (l.keycol IS NULL OR l.row_hash IS DISTINCT FROM f.row_hash)
 """
+
+FEED_HISTORY_PERIODS_SQL = """
+WITH v AS (SELECT keycol, load_date, min(row_hash) AS row_hash FROM feed_loaded GROUP BY keycol, load_date),
+b AS (SELECT *, lag(row_hash) OVER w AS before, row_number() OVER w AS n FROM v
+  WINDOW w AS (PARTITION BY keycol ORDER BY load_date NULLS FIRST))
+SELECT keycol, load_date AS valid_from,
+  lead(load_date) OVER (PARTITION BY keycol ORDER BY load_date NULLS FIRST) AS valid_to, row_hash
+FROM b WHERE n = 1 OR before IS DISTINCT FROM row_hash
+"""

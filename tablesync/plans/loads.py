@@ -22,11 +22,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,7 +40,8 @@ from tablesync.operators.transforms import (
 from tablesync.plans.rules import ColumnRule, apply_rules
 from tablesync.session import work_dir
 from tablesync.sinks import Target, normalise_mode, read_target, write
-from tablesync.sources.readers import Source, read_source
+from tablesync.sources.names import database_address, same_table, table_name, tables_read
+from tablesync.sources.readers import JDBC_FORMATS, Source, read_source
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ class LoadJob:
     version only.  ``audit`` holds run-metadata columns, never compared.
     ``stamp_columns`` are set to a time later than any the target holds and
     ``sequence_columns`` to one more than the target's greatest value, so
-    every run's rows sort after earlier runs'.
+    every run's rows sort after earlier runs'.  With ``strict_rules`` a value that the
+    column rules can't convert fails the load, and the target stays as it was.
     """
 
     name: str
@@ -71,6 +73,15 @@ class LoadJob:
     params: Mapping[str, object] = field(default_factory=dict)
     stamp_columns: tuple[str, ...] = ()
     sequence_columns: tuple[str, ...] = ()
+    strict_rules: bool = False
+
+
+class LostValueError(ValueError):
+    """A value of ``column`` does not convert; ``raw`` is its text."""
+
+    def __init__(self, column: str, raw: str):
+        self.column, self.raw = column, raw
+        super().__init__(f"value of {column} does not convert: {raw!r}")
 
 
 @dataclass
@@ -108,11 +119,15 @@ def check_job(job: LoadJob) -> None:
         raise ValueError(f"job {job.name}: blank key column")
 
 
+#: Column that carries the first value of a row that did not convert.
+LOST = "__lost"
+
+
 def prepare_source(spark: SparkSession, job: LoadJob) -> DataFrame:
     """Source rows after filter, column rules and cast map."""
     df = read_source(spark, job.source, job.params)
     df = extract_filter(df, job.filter, job.params)
-    df = apply_rules(df, job.rules)
+    df = apply_rules(df, job.rules, LOST if job.strict_rules else None)
     return cast_columns(df, job.casts, strict=job.strict_casts)
 
 
@@ -175,39 +190,66 @@ def load(spark: SparkSession, job: LoadJob) -> LoadResult:
     return result
 
 
-def _reads_its_target(job: LoadJob) -> bool:
-    """Whether source and target are the same folder or the same table of one database."""
+def reads_its_target(spark: SparkSession, job: LoadJob) -> bool:
+    """Whether a load reads the folder or the table that it writes, directly or in its SQL."""
     source, target = job.source, job.target
-    if source.path and target.path:
-        return source.path.rstrip("/") == target.path.rstrip("/")
-    same_place = source.options.get("url") == target.options.get("url")
-    return bool(source.table and target.table) and same_place and source.table.lower() == target.table.lower() and not (source.path or target.path)
+    if target.path and target.format.lower() not in JDBC_FORMATS:
+        read, written = (f"{p.rstrip('/')}/" for p in (source.path or "", target.path))
+        return bool(source.path) and (read.startswith(written) or written.startswith(read))
+    if source.path or not target.table or database_address(source.options) != database_address(target.options):
+        return False
+    written = table_name(target.table, target.database, target.schema)
+    return any(same_table(name, written) for name in tables_read(spark, source))
 
 
 def _run(spark: SparkSession, job: LoadJob) -> LoadResult:
     check_job(job)
     mode = normalise_mode(job.mode)
-    if mode == "overwrite" and _reads_its_target(job):
+    if mode == "overwrite" and reads_its_target(spark, job):
         raise ValueError(f"job {job.name}: cannot overwrite the table it reads")
     source = prepare_source(spark, job)
+    check = None
+    if job.strict_rules:
+        source, check = _watched(source)
     target = read_target(spark, job.target)
     rows = compare(source, target, job) if mode == "delta" else source
     rows = audit_columns(rows, job.audit)
-    written, rows = _write(spark, rows, job, target, mode)
+    written, rows = _write(spark, rows, job, target, mode, check)
     return LoadResult(job.name, job.target.name, "loaded", written, None, rows)
 
 
+def _watched(rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """``rows`` without the ``LOST`` column, and a check that fails, once they are computed, if it held a value."""
+    seen = Observation()
+    watched = rows.observe(seen, F.max(LOST).alias("lost")).drop(LOST)
+
+    def check() -> None:
+        lost = seen.get.get("lost")
+        if lost is not None:
+            raise LostValueError(lost["column"], lost["raw"])
+
+    return watched, check
+
+
 def _write(
-    spark: SparkSession, rows: DataFrame, job: LoadJob, target: DataFrame | None, mode: str
+    spark: SparkSession,
+    rows: DataFrame,
+    job: LoadJob,
+    target: DataFrame | None,
+    mode: str,
+    check: Callable[[], None] | None = None,
 ) -> tuple[int, DataFrame]:
-    if mode == "delta":
+    if mode == "delta" or (check and not job.target.by_run):
         work_dir(spark)
         rows = rows.checkpoint(eager=True)
+        if check:
+            check()
+            check = None
     values = _run_values(spark, target, job)
     out = rows.withColumns({k: F.lit(v) for k, v in values.items()}) if values else rows
     if target is not None and mode in ("append", "delta"):
         out = conform_to_target(out, target.schema)
-    return write(out, job.target, mode), rows
+    return write(out, job.target, mode, check=check), rows
 
 
 def write_rows(spark: SparkSession, rows: DataFrame, job: LoadJob) -> DataFrame:

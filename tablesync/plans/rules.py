@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.parsing import convert, parse_datetime
@@ -60,9 +60,12 @@ def rule_expression(df: DataFrame, column: str, rule: ColumnRule):
     return c
 
 
-def apply_rules(df: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
-    """Rename, parse and cast by the rules in one select; columns keep source order."""
-    if not rules:
+def apply_rules(df: DataFrame, rules: Sequence[ColumnRule], lost: str | None = None) -> DataFrame:
+    """Rename, parse and cast by the rules in one select; columns keep source order.
+
+    With ``lost``, a column of that name tells the first value of the row that did not convert.
+    """
+    if not (rules or lost):
         return df
     by_source: dict[str, ColumnRule] = {}
     for r in rules:
@@ -79,29 +82,34 @@ def apply_rules(df: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
             cols.append(F.col(_quoted(c)))
         else:
             cols.append(rule_expression(df, c, rule).alias(name))
+    if lost:
+        none = F.lit(None).cast("struct<column: string, raw: string>")
+        cols.append(F.coalesce(*losses(df, rules), none).alias(lost))
     return df.select(cols)
 
 
-def lost_values(df: DataFrame, rules: Sequence[ColumnRule], carry: Sequence[str]) -> DataFrame:
-    """One row per (row, converted column) whose non-NULL text converts to NULL.
-
-    ``carry`` are source columns copied to every output row for review.
-    Columns are ``carry...``, ``column`` (source name, lower case) and ``raw``.
-    """
+def losses(df: DataFrame, rules: Sequence[ColumnRule]) -> list[Column]:
+    """For each converted column a struct (``column``, ``raw``) if its non-NULL value converts to NULL, else NULL."""
     lookup = {c.lower(): c for c in df.columns}
     checks = []
     for r in rules:
         src = lookup.get(r.source_column.lower())
         if src is None or not (r.target_type or r.source_format):
             continue
-        converted = rule_expression(df, src, r)
         raw = F.col(_quoted(src))
-        checks.append(
-            F.when(raw.isNotNull() & converted.isNull(), F.struct(F.lit(src.lower()).alias("column"), raw.cast("string").alias("raw")))
-        )
-    if not checks:
-        return df.select(*[_quoted(c) for c in carry], F.lit(None).cast("string").alias("column"), F.lit(None).cast("string").alias("raw")).limit(0)
-    lost = F.filter(F.array(*checks), lambda x: x.isNotNull())
+        lost = F.struct(F.lit(src.lower()).alias("column"), raw.cast("string").alias("raw"))
+        checks.append(F.when(raw.isNotNull() & rule_expression(df, src, r).isNull(), lost))
+    return checks
+
+
+def lost_values(df: DataFrame, rules: Sequence[ColumnRule], carry: Sequence[str]) -> DataFrame:
+    """One row per (row, converted column) whose non-NULL text converts to NULL.
+
+    ``carry`` are source columns copied to every output row for review.
+    Columns are ``carry...``, ``column`` (source name, lower case) and ``raw``.
+    """
+    none = F.lit(None).cast("struct<column: string, raw: string>")
+    lost = F.filter(F.array(none, *losses(df, rules)), lambda x: x.isNotNull())
     return (
         df.select(*[_quoted(c) for c in carry], F.explode(lost).alias("__lost"))
         .select(*[_quoted(c) for c in carry], "__lost.column", "__lost.raw")

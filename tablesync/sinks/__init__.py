@@ -9,7 +9,7 @@ and never by re-reading a target that has just changed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
@@ -142,16 +142,19 @@ def target_exists(spark: SparkSession, target: Target) -> bool:
         raise
 
 
-def write(df: DataFrame, target: Target, mode: str = "append", run: str | None = None) -> int:
+def write(df: DataFrame, target: Target, mode: str = "append", run: str | None = None, check: Callable[[], None] | None = None) -> int:
     """Write ``df`` and return the number of rows written.
 
     ``ignore`` and ``error`` are decided before any row is written, so an
     ``error`` run leaves the target as it was.  ``run`` names the rows in a target
-    ``by_run``; a name that it has already is replaced.
+    ``by_run``; a name that it has already is replaced.  There ``check`` is called when all
+    rows are written but not yet seen; if it raises, they never are.
     """
     mode = normalise_mode(mode)
     if mode == "delta":
         mode = "append"
+    if check and not target.by_run:
+        raise ValueError("rows can be checked after writing only in a target that shows whole runs")
     spark = df.sparkSession
     if mode in ("ignore", "error") and target_exists(spark, target):
         if mode == "ignore":
@@ -175,6 +178,8 @@ def write(df: DataFrame, target: Target, mode: str = "append", run: str | None =
         if target.by_run:
             run = run or f"run-{uuid.uuid4().hex[:12]}"
             folder = write_run(observed, target.path, run, fmt, target.options)
+            if check:
+                check()
             show_runs(spark, target.path, {run: folder}, keep=mode != "overwrite")
             return int(obs.get.get("rows", 0))
         observed.write.format(fmt).options(**target.options).mode(spark_mode).save(target.path)

@@ -19,6 +19,8 @@ CASES = [
     (feed.hash_only_load, feed.FEED_HASH_ONLY_SQL),
     (feed.latest_hash_load, feed.FEED_LATEST_HASH_SQL),
     (feed.by_extract_date_load, feed.FEED_BY_EXTRACT_DATE_SQL),
+    (lambda spark, folder: feed.history_periods(spark, folder).drop("valuecol"), feed.FEED_HISTORY_PERIODS_SQL),
+    (employees.reconciled, employees.EMPLOYEES_RECONCILED_SQL),
     (employees.fingerprints, employees.EMPLOYEES_FINGERPRINTS_SQL),
     (employees.skipped_changes, employees.EMPLOYEES_SKIPPED_CHANGES_SQL),
     (employees.full_load, employees.EMPLOYEES_FULL_SQL),
