@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,11 +71,18 @@ def show_runs(spark: SparkSession, path: str, folders: Mapping[str, str], keep:
         raise RuntimeError(f"another run wrote to {path} at the same time")
 
 
-def write_run(rows: DataFrame, path: str, run: str = "run", fmt: str = "parquet", options: Mapping[str, str] | None = None) -> str:
+def write_run(
+    rows: DataFrame,
+    path: str,
+    run: str = "run",
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    partition_by: Sequence[str] = (),
+) -> str:
     """Write ``rows`` where no reader sees them yet, and return their folder below ``path``."""
     name = "".join(c if c.isalnum() or c in "-_" else "-" for c in run)
     folder = f"data/{name}-{uuid.uuid4().hex[:12]}"
-    rows.write.format(fmt).options(**(options or {})).save(f"{path.rstrip('/')}/{folder}")
+    rows.write.format(fmt).options(**(options or {})).partitionBy(*partition_by).save(f"{path.rstrip('/')}/{folder}")
     return folder
 
 

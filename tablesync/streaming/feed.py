@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 
 from tablesync.plans.tables import read_table, table_path
 from tablesync.session import new_run_dir
+from tablesync.sinks.state import read_state
 from tablesync.sources.landed import FEED_COLUMNS
 from tablesync.streaming.loads import (
     append_stream,
-    current_state,
     hash_delta_stream,
     landed_files_stream,
     latest_hash_stream,
@@ -55,10 +55,9 @@ def feed_latest_hash_stream(spark: SparkSession, folder: str) -> DataFrame:
         loaded,
         f"{run}/rows",
         f"{run}/checkpoint",
-        ["keycol"],
+        "keycol",
         "row_hash",
-        "load_date desc",
-        _stamp(),
+        "load_date",
     )
     return read_batches(spark, f"{run}/rows", loaded.schema)
 
@@ -86,11 +85,7 @@ def events_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream events into a state table holding each user's latest event."""
     schema = read_table(spark, folder, "events").schema
     run = new_run_dir(spark, "events-latest-stream")
-    latest_per_key_stream(
-        table_stream(spark, folder, "events"),
-        ["user_id"],
-        [("ts", True), ("event_id", False)],
-        f"{run}/updates",
-        f"{run}/checkpoint",
-    )
-    return current_state(spark, f"{run}/updates", schema, ["user_id"]).select(*schema.names)
+    order = "ts desc, event_id asc nulls last"
+    latest_per_key_stream(table_stream(spark, folder, "events"), ["user_id"], order, f"{run}/state", f"{run}/checkpoint")
+    state = read_state(spark, f"{run}/state")
+    return state if state is not None else spark.createDataFrame([], schema)

@@ -13,20 +13,22 @@ only the batches before it: restarts neither lose nor repeat rows.
   version, including versions appended by earlier batches.
 * ``landed_files_stream``: each file path processed once, at its first
   landing; a registry of processed paths is written with each batch.
-* ``latest_per_key_stream``: a current-state table, one row per key, kept by
-  a streaming aggregation whose updated rows are upserted per batch.
+* ``latest_per_key_stream``: a current-state table, one row per key, of which
+  each batch rewrites the parts that hold its keys.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.operators.changes import anti_join, delta_by_hash, latest_per_key, target_fingerprints
+from tablesync.operators.changes import anti_join, delta_by_hash, target_fingerprints
 from tablesync.operators.transforms import conform_to_target
+from tablesync.sinks.state import last_merged, merge_by_key, state_of
 from tablesync.sources.landed import choose_landing, parse_lines, quarantine_lines
 
 BATCH = "batch_id"
@@ -75,6 +77,18 @@ def hash_delta_stream(
     return new.dropDuplicates([*keys, hash_column])
 
 
+def batch_appender(
+    target_schema: T.StructType, out_path: str, stamp: dict[str, Column] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A handler that appends each batch, conformed to the target schema, to its batch folder."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumns(stamp or {})
+        _write_batch(conform_to_target(rows, target_schema), out_path, batch_id)
+
+    return handle
+
+
 def append_stream(
     new_rows: DataFrame,
     target_schema: T.StructType,
@@ -82,13 +96,8 @@ def append_stream(
     checkpoint: str,
     stamp: dict[str, Column] | None = None,
 ) -> None:
-    """Append each batch, conformed to the target schema, to its batch folder."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumns(stamp or {})
-        _write_batch(conform_to_target(rows, target_schema), out_path, batch_id)
-
-    run_stream(new_rows, checkpoint, handle)
+    """Append every new row of a stream to ``out_path``."""
+    run_stream(new_rows, checkpoint, batch_appender(target_schema, out_path, stamp))
 
 
 def latest_hash_stream(
@@ -96,21 +105,37 @@ def latest_hash_stream(
     target: DataFrame,
     out_path: str,
     checkpoint: str,
-    keys: Sequence[str],
+    key: str,
     hash_column: str,
-    order: str,
-    stamp: dict[str, Column] | None = None,
+    stamp_column: str,
 ) -> None:
-    """Append stream rows that differ from their key's latest version."""
+    """Append stream rows that differ from their key's latest version, by ``stamp_column``.
+
+    Each key's latest version is ranked once, when the stream first starts, and then kept
+    in a state table.  A batch reads and writes only the parts of it that hold its keys.
+    Appended rows are stamped later than all that the target held at that start.
+    """
     spark = stream.sparkSession
-    schema = target.schema
+    state = f"{out_path}-latest"
+    order = f"{stamp_column} desc, {hash_column} asc nulls last"
+    versions = lambda df: df.select(key, hash_column, stamp_column)
+    if last_merged(spark, state) < 0:
+        merge_by_key(versions(target), state, [key], order, batch=0)
+    top = target.agg(F.max(stamp_column)).first()[0]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = _batches_before(spark, out_path, batch_id, T.StructType(list(schema.fields)))
-        current = target.unionByName(earlier)
-        new = delta_by_hash(batch, current, hash_column, keys, order)
-        rows = new.withColumns(stamp or {})
-        _write_batch(conform_to_target(rows, schema), out_path, batch_id)
+        # Batch 0 of the state is the target, so the stream's first batch is its batch 1.
+        if last_merged(spark, state) > batch_id:
+            return
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        stamp = max(now, top + dt.timedelta(seconds=batch_id + 1)) if top else now
+        shape = batch.select(key, hash_column, F.lit(stamp).cast("timestamp_ntz").alias(stamp_column))
+        known = state_of(shape, state, [key])
+        new = delta_by_hash(batch, known, hash_column, [key])
+        rows = conform_to_target(new.withColumn(stamp_column, F.lit(stamp).cast("timestamp_ntz")), target.schema)
+        _write_batch(rows, out_path, batch_id)
+        written = spark.read.schema(target.schema).parquet(f"{out_path}/{BATCH}={batch_id}")
+        merge_by_key(versions(written), state, [key], order, batch=batch_id + 1)
 
     run_stream(stream, checkpoint, handle)
 
@@ -143,51 +168,10 @@ def landed_files_stream(
     run_stream(stream, checkpoint, handle)
 
 
-def best_row_struct(df: DataFrame, ordering: Sequence[tuple[str, bool]]) -> Column:
-    """A struct whose maximum is the first row in ``ordering``.
-
-    ``ordering`` is (column, descending) pairs; descending columns put NULL
-    last, ascending integral columns put NULL last too (negated via bitwise
-    NOT so that the maximum is the smallest value).
-    """
-    parts = []
-    for i, (name, desc) in enumerate(ordering):
-        c = F.col(name)
-        parts.append(c.isNotNull().alias(f"o{i}n"))
-        parts.append((c if desc else F.bitwise_not(c)).alias(f"o{i}v"))
-    rest = [F.col(c).alias(c) for c in df.columns]
-    return F.struct(*parts, F.struct(*rest).alias("row"))
-
+def latest_per_key_stream(stream: DataFrame, keys: Sequence[str], order: str, state: str, checkpoint: str) -> None:
+    """Keep the first row per key (by ``order``) in the table ``state`` as events stream in.
 
-def latest_per_key_stream(
-    stream: DataFrame,
-    keys: Sequence[str],
-    ordering: Sequence[tuple[str, bool]],
-    out_path: str,
-    checkpoint: str,
-) -> None:
-    """Keep the first row per key (by ``ordering``) as events stream in.
-
-    The streaming aggregation holds one row per key in the state store;
-    each batch emits only the keys it changed, which are written as that
-    batch's upserts.
+    Each batch rewrites the parts of the table that hold its keys, so the table has one
+    row per key after every batch.
     """
-    best = stream.groupBy(*keys).agg(F.max(best_row_struct(stream, ordering)).alias("best"))
-    rows = best.select("best.row.*")
-    query = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: _write_batch(b, out_path, i))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def current_state(
-    spark: SparkSession, out_path: str, schema: T.StructType, keys: Sequence[str]
-) -> DataFrame:
-    """The state table: for each key, its row from the latest batch that upserted it."""
-    updates = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])).parquet(out_path)
-    latest = latest_per_key(updates, keys, [updates[BATCH].desc()])
-    return latest.drop(BATCH)
+    run_stream(stream, checkpoint, lambda batch, batch_id: merge_by_key(batch, state, keys, order, batch_id))
