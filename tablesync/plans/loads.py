@@ -239,7 +239,8 @@ def _write(
     mode: str,
     check: Callable[[], None] | None = None,
 ) -> tuple[int, DataFrame]:
-    if mode == "delta" or (check and not job.target.by_run):
+    # A database shows rows as they arrive, so they are computed first: a bad value then writes none.
+    if mode == "delta" or (check and not job.target.by_run) or job.target.format.lower() in JDBC_FORMATS:
         work_dir(spark)
         rows = rows.checkpoint(eager=True)
         if check:
@@ -287,9 +288,11 @@ def load_many(
     load failed, ``IncompleteLoadError`` is raised after all others finished
     (unless ``raise_on_failure`` is false), naming the failed loads sorted.
     """
-    groups: dict[str, list[int]] = {}
+    groups: dict[tuple, list[int]] = {}
     for i, job in enumerate(jobs):
-        groups.setdefault(f"{job.target.format}:{job.target.path or job.target.table}", []).append(i)
+        t = job.target
+        place = (t.path,) if t.path else (database_address(t.options), table_name(t.table or "", t.database, t.schema))
+        groups.setdefault((t.format.lower(), *place), []).append(i)
     results: list[LoadResult | None] = [None] * len(jobs)
     lock = threading.Lock()
 
