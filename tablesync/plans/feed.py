@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.encoding import with_row_hash
 from tablesync.operators.changes import delta_by_hash, delta_by_row, latest_per_key, target_fingerprints
 from tablesync.operators.history import validity_periods
+from tablesync.operators.sketches import key_sketch, keys_by_load, sketches_by_load
 from tablesync.operators.transforms import (
     audit_pairs,
     cast_columns,
@@ -28,7 +29,8 @@ from tablesync.functions.slots import render
 from tablesync.plans.loads import LoadJob, LostValueError, load, run_load, write_rows
 from tablesync.plans.rules import lost_values, rules_for_job
 from tablesync.plans.tables import fresh_target, growing_target, read_table, table_source
-from tablesync.sinks import Target, write
+from tablesync.sinks import Target, read_target, write
+from tablesync.sinks.fingerprints import new_store
 from tablesync.sources.landed import lines_under, parse_lines, quarantine_lines
 from tablesync.sources.readers import Source
 
@@ -276,24 +278,42 @@ def typed_losses(spark: SparkSession, folder: str) -> DataFrame:
     return lost_values(feed(spark, folder), rules, ["keycol", "extract_date", "row_hash"])
 
 
-def new_keys_estimate(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def new_keys_estimate(spark: SparkSession, folder: str, size: int = 18) -> DataFrame:
     """Estimated distinct feed keys, and of those, keys feed_loaded lacks.
 
-    The target's keys are reduced to distinct values (a partial aggregate)
-    and outer-joined to the feed's distinct keys; one aggregation then
-    estimates both counts with HyperLogLog++ (relative error ``rsd``).
+    Each side is sketched on its own and the sketches are subtracted, so no key moves.
+    They hold up to ``2 ** size`` hashes: with fewer keys the numbers are exact.
     """
-    keys = feed(spark, folder).select("keycol").distinct()
-    held = read_table(spark, folder, "feed_loaded").select("keycol").distinct().withColumn("__held", F.lit(True))
-    marked = keys.join(held, keys["keycol"].eqNullSafe(held["keycol"]), "left").select(keys["keycol"], "__held")
-    return marked.agg(
-        F.approx_count_distinct(F.when(F.col("__held").isNull(), F.col("keycol")), rsd)
-        .cast("double")
-        .alias("new_keys_estimate"),
-        F.approx_count_distinct("keycol", rsd).cast("double").alias("feed_keys_estimate"),
+    held = read_table(spark, folder, "feed_loaded").agg(key_sketch("keycol", size).alias("held"))
+    keys = feed(spark, folder).agg(key_sketch("keycol", size).alias("keys"))
+    number = lambda sketch: F.theta_sketch_estimate(sketch).cast("double")
+    return keys.crossJoin(held).select(
+        number(F.theta_difference("keys", "held")).alias("new_keys_estimate"), number("keys").alias("feed_keys_estimate")
     )
 
 
+def keys_per_load(spark: SparkSession, folder: str) -> DataFrame:
+    """How many distinct keys each load brought, and how many the target held after it.
+
+    The summaries are stored, one for each load; the answer reads them alone.
+    """
+    store = replace(fresh_target(spark, "feed_key_sketches"), by_run=True)
+    write(sketches_by_load(read_table(spark, folder, "feed_loaded"), "load_id", "keycol"), store)
+    return keys_by_load(read_target(spark, store), "load_id")
+
+
+def fingerprint_store(spark: SparkSession, folder: str, target: Target | None = None) -> DataFrame:
+    """Load the feed month by month with stored fingerprints; return the store after the last month."""
+    target = target or growing_target(spark, folder, "feed_loaded")
+    loaded = read_table(spark, folder, "feed_loaded")
+    store = new_store(loaded, ("keycol", "row_hash"))
+    month = F.substring("extract_date", 1, 7)
+    for (name,) in feed(spark, folder).select(month).distinct().orderBy(month).collect():
+        rows = feed(spark, folder).where(F.col("extract_date").startswith(name))
+        store.load(conform_to_target(rows, loaded.schema), target, name)
+    return store.read(spark).select("keycol", "row_hash", "added_in")
+
+
 # Expected-result SQL (DuckDB dialect, one view per table) stating what the feed
 # queries above return; the tests compare each query with its statement.
 
@@ -379,3 +399,11 @@ SELECT keycol, load_date AS valid_from,
   lead(load_date) OVER (PARTITION BY keycol ORDER BY load_date NULLS FIRST) AS valid_to, row_hash
 FROM b WHERE n = 1 OR before IS DISTINCT FROM row_hash
 """
+
+FEED_FINGERPRINT_STORE_SQL = """
+WITH held AS (SELECT DISTINCT keycol, row_hash FROM feed_loaded)
+SELECT keycol, row_hash, NULL AS added_in FROM held UNION ALL
+SELECT f.keycol, f.row_hash, min(f.extract_date[1:7]) FROM employee_feed f WHERE NOT EXISTS (
+  SELECT 1 FROM held h WHERE h.keycol = f.keycol AND h.row_hash IS NOT DISTINCT FROM f.row_hash)
+GROUP BY f.keycol, f.row_hash
+"""

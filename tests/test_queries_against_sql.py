@@ -20,6 +20,7 @@ CASES = [
     (feed.latest_hash_load, feed.FEED_LATEST_HASH_SQL),
     (feed.by_extract_date_load, feed.FEED_BY_EXTRACT_DATE_SQL),
     (lambda spark, folder: feed.history_periods(spark, folder).drop("valuecol"), feed.FEED_HISTORY_PERIODS_SQL),
+    (feed.fingerprint_store, feed.FEED_FINGERPRINT_STORE_SQL),
     (employees.reconciled, employees.EMPLOYEES_RECONCILED_SQL),
     (employees.fingerprints, employees.EMPLOYEES_FINGERPRINTS_SQL),
     (employees.skipped_changes, employees.EMPLOYEES_SKIPPED_CHANGES_SQL),
