@@ -39,11 +39,34 @@ def _utc_timestamp_text(c: Column) -> Column:
     return F.date_format(wall, TIMESTAMP_TEXT)
 
 
+def _double_text(c: Column) -> Column:
+    """The shortest decimal that reads back to the same double, written like Java's.
+
+    Java before version 19 gives some doubles far from 1 more digits than they need, such as
+    1.9999999999999998E23 for 2.0E23.  Only long texts with an exponent are written anew.
+    """
+    text = c.cast("string")
+    long = (F.length(F.substring_index(text, "E", 1)) >= 16) | (F.abs(c) < 1e-300)
+    shorter = F.filter(
+        F.transform(F.sequence(F.lit(0), F.lit(16)), lambda k: F.call_function("format_string", F.concat(F.lit("%."), k.cast("string"), F.lit("e")), c)),
+        lambda t: t.cast("double") == c,
+    )
+    found = F.get(shorter, F.lit(0))
+    digits = F.substring_index(found, "e", 1)
+    written = F.concat(
+        digits,
+        F.when(digits.contains("."), "").otherwise(".0"),
+        F.lit("E"),
+        F.substring_index(found, "e", -1).cast("int").cast("string"),
+    )
+    return F.when(text.contains("E") & long, F.coalesce(written, text)).otherwise(text)
+
+
 def value_text(c: Column, dtype: T.DataType) -> Column:
     """Canonical text of one value; NULL stays NULL at the top level.
 
-    Integers and decimals print as plain digits, doubles and floats as Java's
-    shortest round-trip text (``0.0``, ``12.5``, ``1.0E7``), dates as
+    Integers and decimals print as plain digits, doubles and floats as the
+    shortest text that reads back (``0.0``, ``12.5``, ``1.0E7``), dates as
     ``yyyy-MM-dd``, timestamps with six fraction digits, binary as hex.
     Arrays, structs and maps are written as their length-prefixed pieces in
     brackets, with map entries sorted by key, so nested NULLs stay visible.
@@ -56,6 +79,8 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
         return _utc_timestamp_text(c)
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
+    if isinstance(dtype, T.DoubleType):
+        return _double_text(c)
     if isinstance(dtype, T.BinaryType):
         return F.lower(F.hex(c))
     if isinstance(dtype, T.ArrayType):

@@ -59,13 +59,13 @@ def pattern_regex(fmt: str) -> str | None:
     return r"\A" + "".join(parts) + r"\z"
 
 
-def _field(c: Column, regex: str, fields: list[tuple[str, int]], letter: str, default: int) -> Column:
-    idx = 0
-    for field_letter, _ in fields:
-        if field_letter:
-            idx += 1
-            if field_letter == letter:
-                return F.regexp_extract(c, regex, idx).cast("int")
+def _field(c: Column, fields: list[tuple[str, int]], letter: str, default: int) -> Column:
+    """The number at a field's place in text that has the pattern's form, whose fields have fixed widths."""
+    at = 1
+    for field_letter, width in fields:
+        if field_letter == letter:
+            return F.substring(c, at, width).try_cast("int")
+        at += width if field_letter else 1
     return F.lit(default)
 
 
@@ -90,15 +90,15 @@ def parse_datetime(c: Column, fmt: str, kind: str) -> Column:
     ok = c.rlike(regex)
     if kind == "date":
         return F.when(ok, F.try_to_date(c, fmt))
-    year = _field(c, regex, fields, "y", 1970)
-    month = _field(c, regex, fields, "M", 1)
-    day = _field(c, regex, fields, "d", 1)
-    hour = _field(c, regex, fields, "H", 0)
-    minute = _field(c, regex, fields, "m", 0)
-    second = _field(c, regex, fields, "s", 0).cast("decimal(8,6)")
+    year = _field(c, fields, "y", 1970)
+    month = _field(c, fields, "M", 1)
+    day = _field(c, fields, "d", 1)
+    hour = _field(c, fields, "H", 0)
+    minute = _field(c, fields, "m", 0)
+    second = _field(c, fields, "s", 0).cast("decimal(8,6)")
     frac_width = next((w for letter, w in fields if letter == "S"), 0)
     if frac_width:
-        frac = _field(c, regex, fields, "S", 0).cast("decimal(8,6)") / F.lit(10**frac_width)
+        frac = _field(c, fields, "S", 0).cast("decimal(8,6)") / F.lit(10**frac_width)
         second = (second + frac).cast("decimal(8,6)")
     if kind == "timestamp_ntz":
         value = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)

@@ -200,8 +200,8 @@ def replay_runs(spark: SparkSession, folder: str, job_name: str = "emp_filter_de
 
     An employee the target lacks goes to the first run whose threshold lies below
     its number, so one comparison with the target serves all runs, and only
-    runs with a lower threshold than every earlier one append anything.  The rows are
-    appended together.  A run whose threshold is not an integer fails and appends
+    runs with a lower threshold than every earlier one append anything.  Each run's
+    append ends before the next one starts.  A run whose threshold is not an integer fails and appends
     nothing; ``replay_outcomes``, written beside the target, has each run's status and rows.
     """
     runs = run_thresholds(spark, folder, job_name)
@@ -221,8 +221,9 @@ def replay_runs(spark: SparkSession, folder: str, job_name: str = "emp_filter_de
     taken = new.select(*EMPLOYEE_COLUMNS, taker.alias("run")).where("run is not null")
     work_dir(spark)
     rows = taken.select(*EMPLOYEE_COLUMNS, "run.*").checkpoint(eager=True)
-    write(rows.drop("run_id"), target, "append")
     counts = rows.groupBy("run_id").agg(F.count("*").alias("rows"))
+    for r in counts.orderBy("run_id").collect():
+        write(rows.where(F.col("run_id") == r.run_id).drop("run_id"), target, run=f"run-{r.run_id}")
     outcomes = runs.join(counts, "run_id", "left").select(
         "run_id",
         F.when(F.col("threshold").isNull(), "failed").otherwise("loaded").alias("status"),

@@ -5,9 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import hashlib
+import math
+import random
 import re
+import struct
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tablesync.functions.encoding import value_text
 from tablesync.plans import feed, star
+from tablesync.sinks import Target
+from tablesync.sources.readers import Source
+from tablesync.sources.warehouse import warehouse_options
 
 
 def java_double_text(x: float) -> str:
@@ -108,3 +118,20 @@ def test_typed_feed_and_losses_match_python(spark, sf):
     assert sorted(got, key=str) == sorted(expected, key=str)
     got_lost = [tuple(r) for r in feed.typed_losses(spark, sf).collect()]
     assert sorted(got_lost, key=str) == sorted(lost, key=str)
+
+
+def test_doubles_have_their_shortest_text(spark):
+    rng = random.Random(4)
+    values = [2e23, 1e23, 5e-324, 2.5e-323, 1e22, 0.0, -0.0, 1.5e7, 123456.789, 1e-3, -8.41e21, 1.7976931348623157e308]
+    values += [rng.randint(1, 999) * 10.0 ** rng.randint(-30, 30) for _ in range(5000)]
+    values += [struct.unpack("d", struct.pack("Q", rng.getrandbits(64)))[0] for _ in range(5000)]
+    df = spark.createDataFrame([(v,) for v in values if math.isfinite(v)], "d double")
+    for r in df.select("d", value_text(F.col("d"), T.DoubleType()).alias("text")).collect():
+        # Two decimals of that length may read back; either will do.
+        assert float(r.text) == r.d and len(r.text) == len(java_double_text(r.d)) and r.text[:3] == java_double_text(r.d)[:3]
+
+
+def test_cloud_warehouse_options():
+    place = {"database": "RAW", "schema": "HR", "warehouse": "LOAD_WH"}
+    for end in (Source(format="snowflake", table="EMP", options={"sfURL": "x.example"}, **place), Target(format="snowflake", table="EMP", options={"sfURL": "x.example"}, **place)):
+        assert warehouse_options(end) == {"sfURL": "x.example", "sfDatabase": "RAW", "sfSchema": "HR", "sfWarehouse": "LOAD_WH"}
