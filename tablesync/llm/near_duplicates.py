@@ -6,9 +6,13 @@
 3. Texts that agree in all samples of a band share a bucket.  A bucket's smallest
    id is its hub, and every member is compared with the hub by exact weighted
    Jaccard similarity.
-4. Members that the hub doesn't match meet those of other classes in further
-   rounds, until links join a bucket into one class or all classes have met.  The
-   distance is a metric, so matched members that can't be close to an unmatched
+4. Members that the hub doesn't match are grouped anew, by their rare shingles.  With
+   shingles in one order from rare to common, two texts that reach the similarity share
+   one of the first, up to the weight that each may lack: a fifth of the heavier text and
+   a ninth of the lighter one at 0.8.  So texts with no more than a common passage, and
+   copies with too many edits of their own, don't meet again.  In these groups texts of different classes are
+   compared in rounds, until links join a group into one class or all classes have met.
+   The distance is a metric, so matched members that can't be close to an unmatched
    one are left out.  No class is left unjoined for want of a comparison.
 5. Links join texts into classes.
 
@@ -25,7 +29,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.llm.components import components
@@ -148,6 +152,53 @@ def shingle_sets(docs: DataFrame, idf, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(packed, "doc_id long, shingles binary, weights binary")
 
 
+def rare_groups(texts: DataFrame, idf, similarity: float) -> DataFrame:
+    """``bucket, doc_id, weight, early``: the rare shingles of each of ``texts``, of which similar texts share one.
+
+    The lighter of two similar texts has that shingle ``early``: what it may lack beside a
+    text at least as heavy weighs less.
+    """
+
+    def rare(batches):
+        for batch in batches:
+            prints, owners, early, total = [], [], [], np.zeros(batch.num_rows)
+            for i, (shingles, weights) in enumerate(zip(batch.column("shingles").to_pylist(), batch.column("weights").to_pylist())):
+                own, weight = np.frombuffer(shingles, np.uint64), np.frombuffer(weights, np.float32).astype(np.float64)
+                order = np.lexsort((own, -idf.value[(own % np.uint64(len(idf.value))).astype(np.int64)]))
+                total[i] = weight.sum()
+                # What is left from each shingle on must weigh enough for the similarity.
+                left = weight[order][::-1].cumsum()[::-1] / max(total[i], 1e-9) * (1 + 1e-6)
+                first = left >= similarity
+                prints.append(own[order[first]])
+                early.append(left[first] >= 2 * similarity / (1 + similarity))
+                owners.append(np.full(int(first.sum()), i))
+            if prints:
+                at = np.concatenate(owners)
+                columns = [np.concatenate(prints).view(np.int64), total[at], np.concatenate(early)]
+                bucket, weight, early = map(pa.array, columns)
+                ids = batch.column("doc_id").take(pa.array(at))
+                yield pa.RecordBatch.from_arrays([bucket, ids, weight, early], ["bucket", "doc_id", "weight", "early"])
+
+    schema = "bucket long, doc_id long, weight double, early boolean"
+    return texts.select("doc_id", "shingles", "weights").mapInArrow(rare, schema)
+
+
+def _may_match(weight: str, early: str, other_weight: str, other_early: str) -> Column:
+    """Whether the lighter of two texts has their shingle early."""
+    no_heavier = lambda a, b: F.col(a) <= F.col(b) * (1 + 1e-6)
+    return (F.col(early) & no_heavier(weight, other_weight)) | (F.col(other_early) & no_heavier(other_weight, weight))
+
+
+def _different(members: DataFrame) -> DataFrame:
+    """``members`` of one bucket only for buckets with the same ones, and of none with a single one."""
+    rest = [c for c in members.columns if c != "bucket"]
+    groups = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64(*rest).cast("decimal(38,0)")).alias("members")
+    )
+    groups = groups.where("n > 1").groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
+    return members.join(groups.select("bucket"), "bucket")
+
+
 def weighted_jaccard(a: bytes, wa: bytes, b: bytes, wb: bytes) -> float:
     """Sum of smaller weights over sum of larger ones, of two sorted packed sets."""
     a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
@@ -186,12 +237,7 @@ def near_links(docs: DataFrame, ids: DataFrame, similarity: float, length: int,
     spark = docs.sparkSession
     idf = spark.sparkContext.broadcast(shingle_weights(docs, length))
     rows_of = saved(buckets(docs, idf, length, bands, rows).join(ids, "doc_id", "left_semi"), "near-buckets")
-    # Buckets with the same members need only one of them.
-    groups = rows_of.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members")
-    )
-    groups = groups.where("n > 1").groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
-    members = saved(rows_of.join(groups.select("bucket"), "bucket").select("bucket", "doc_id"), "near-members")
+    members = saved(_different(rows_of), "near-members")
     wanted = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = saved(shingle_sets(wanted, idf, length), "near-sets")
     # First each bucket's smallest id meets all members.
@@ -203,20 +249,27 @@ def near_links(docs: DataFrame, ids: DataFrame, similarity: float, length: int,
     missed = judged.where(F.col("similarity") < similarity)
     nearest = missed.groupBy("bucket").agg(F.max("similarity").alias("nearest"))
     left = judged.join(nearest, "bucket").where(F.col("similarity") <= F.col("nearest") + (1 - similarity) + 1e-9)
-    members = _in_several_classes(left.select("bucket", "doc_id"), links)
+    left = _in_several_classes(left.select("bucket", "doc_id"), links).select("doc_id").distinct()
+    grouped = saved(rare_groups(sets.join(left, "doc_id", "left_semi"), idf, similarity), "near-rare")
+    # A text that has the shingle late needs a lighter one that has it early.
+    lightest = grouped.where("early").groupBy("bucket").agg((F.min("weight") * (1 - 1e-6)).alias("lightest"))
+    useful = grouped.join(lightest, "bucket").where("early or weight >= lightest").drop("lightest")
+    members = _in_several_classes(_different(useful), links)
     # Then members outside a bucket's largest class meet all that are in other classes.
     hubs_at_once = 16
     while members.take(1):
-        smallest = F.expr(f"slice(array_sort(collect_set(struct(doc_id, class))), 1, {hubs_at_once})")
+        smallest = F.expr(f"slice(array_sort(collect_set(struct(doc_id, class, weight, early))), 1, {hubs_at_once})")
         part = members.where("class <> largest").groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(64)).alias("part"))
         part = part.agg(smallest.alias("ids")).select("bucket", F.explode("ids").alias("id")).select("bucket", "id.*")
         hubs = part.groupBy("bucket").agg(smallest.alias("ids")).select("bucket", F.explode("ids").alias("id"))
-        hubs = saved(hubs.select("bucket", F.col("id.doc_id").alias("hub"), F.col("id.class").alias("hub_class")), "near-hubs")
+        named = {"doc_id": "hub", "class": "hub_class", "weight": "hub_weight", "early": "hub_early"}
+        hubs = saved(hubs.select("bucket", *(F.col(f"id.{old}").alias(new) for old, new in named.items())), "near-hubs")
         pairs = members.join(hubs, "bucket").where("class <> hub_class")
+        pairs = pairs.where(_may_match("weight", "early", "hub_weight", "hub_early"))
         pairs = pairs.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct()
         links = links.unionByName(_linked(saved(_similarities(pairs, sets), "near-scores"), similarity))
         met = hubs.select("bucket", F.col("hub").alias("doc_id"))
-        left = members.select("bucket", "doc_id").join(met, ["bucket", "doc_id"], "left_anti")
+        left = members.drop("class", "largest").join(met, ["bucket", "doc_id"], "left_anti")
         members = _in_several_classes(left, links)
         hubs_at_once *= 2
     return links
@@ -228,12 +281,12 @@ def _linked(scored: DataFrame, similarity: float) -> DataFrame:
 
 
 def _in_several_classes(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``bucket, doc_id, class, largest``: members of buckets whose texts ``links`` don't join into one class yet."""
+    """``members``, with ``class`` and ``largest``, of buckets whose texts ``links`` don't join into one class yet."""
     members = saved(members, "near-left")
     if not members.take(1):
         return members
     classes = components(links).select(F.col("node").alias("doc_id"), "component")
-    named = members.join(classes, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("class"))
+    named = members.join(classes, "doc_id", "left").withColumn("class", F.coalesce("component", "doc_id")).drop("component")
     sizes = named.groupBy("bucket", "class").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes"))
     unjoined = largest.where("classes > 1").select("bucket", F.col("top.class").alias("largest"))
