@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.tables import read_table
+from tablesync.llm.tables import read_table, row_mark
 from tablesync.llm.words import ALPHANUMERIC, Words, pieces, runs, whole_runs
 
 SEED = 5
@@ -134,9 +134,13 @@ def benchmark_hits(
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    hits = benchmark_hits(docs, benchmark).select("doc_id").distinct()
-    return docs.join(hits, "doc_id", "left_anti")
+    """``docs`` without those that hold a benchmark item.
+
+    Each row is judged by its own text, so missing and repeated ids make no difference.
+    """
+    marked = docs.select(F.struct(*docs.columns).alias("doc"), row_mark("text").alias("doc_id"), "text")
+    hits = benchmark_hits(marked, benchmark).select("doc_id").distinct()
+    return marked.join(hits, "doc_id", "left_anti").select("doc.*")
 
 
 def contaminated_documents(spark, folder: str) -> DataFrame:

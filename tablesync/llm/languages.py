@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.tables import hashed_counts, hashed_sample, read_table
+from tablesync.llm.tables import hashed_counts, hashed_sample, read_table, row_mark
 from tablesync.llm.words import pieces
 
 CELLS = 1 << 13
@@ -184,9 +184,13 @@ def with_languages(docs: DataFrame) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose text is in no recognisable language."""
-    rejected = predicted(docs, fit(docs.where(~held_out()))).where("not known").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those whose text is in no recognisable language.
+
+    Each row is judged by its own text, so missing and repeated ids make no difference.
+    """
+    marked = docs.select(F.struct(*docs.columns).alias("doc"), row_mark("text").alias("doc_id"), "text")
+    rejected = predicted(marked, fit(docs.where(~held_out()))).where("not known").select("doc_id").distinct()
+    return marked.join(rejected, "doc_id", "left_anti").select("doc.*")
 
 
 def document_languages(spark, folder: str) -> DataFrame:

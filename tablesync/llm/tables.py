@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.session import new_run_dir
@@ -32,6 +32,11 @@ def id_and_text(docs: DataFrame, *others: str) -> DataFrame:
     return docs.select("doc_id", *others, "text")
 
 
+def row_mark(text: str) -> Column:
+    """A number for a row's text, so that steps which pass ids on can tell rows by it; never null."""
+    return F.xxhash64(text, F.col(text).isNull())
+
+
 def numbered_copies(df: DataFrame, keys: list[str]) -> DataFrame:
     """``df`` with ``copy``: 0, 1, 2 and so on among rows that are equal in ``keys``, nulls included.
 

@@ -35,8 +35,10 @@ def test_texts_in_no_learnt_language_go(spark, sf):
     ]
     docs = read_table(spark, sf, "documents").select("doc_id", "text", "lang")
     more = docs.union(spark.createDataFrame([(-i - 1, t, None) for i, t in enumerate(odd)], docs.schema))
-    kept = {r.doc_id for r in in_known_language(more).select("doc_id").collect()}
-    assert kept == {r.doc_id for r in docs.select("doc_id").collect()}
+    good = docs.select("text").first().text
+    more = more.union(spark.createDataFrame([(None, odd[0], None), (None, good, None), (1, odd[1], None)], docs.schema))
+    kept = [(r.doc_id, r.text) for r in in_known_language(more).select("doc_id", "text").collect()]
+    assert sorted(kept, key=str) == sorted([(r.doc_id, r.text) for r in docs.collect()] + [(None, good)], key=str)
 
 
 def test_rare_languages_are_learnt(spark):

@@ -4,7 +4,14 @@ import random
 
 from tablesync.llm.components import components
 from tablesync.llm.decontamination import benchmark_hits, without_benchmark
-from tablesync.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
+from tablesync.llm.near_duplicates import (
+    near_duplicate_classes,
+    rare_groups,
+    shingle_sets,
+    shingle_weights,
+    weighted_jaccard,
+    without_near_duplicates,
+)
 
 SCHEMA = "doc_id long, text string, hub string, bucket int"
 
@@ -63,6 +70,26 @@ def test_buckets_of_unlike_texts_keep_every_class(spark):
     assert got == {new: first if old < 40 else new for new, (old, _) in enumerate(order)}
 
 
+def test_similar_texts_share_a_rare_shingle(spark):
+    """Made-up texts with more or less in common, all pairs compared."""
+    rnd = random.Random(8)
+    base, rows = words(rnd, 80), []
+    for i in range(60):
+        text = list(base)
+        for _ in range(rnd.randrange(6)):
+            text[rnd.randrange(80)] = rnd.choice(["x", "y", "edited"])
+        rows.append((i, " ".join(text[: rnd.choice([60, 80])])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    idf = spark.sparkContext.broadcast(shingle_weights(docs))
+    sets = shingle_sets(docs, idf, 5)
+    held = {r.doc_id: (bytes(r.shingles), bytes(r.weights)) for r in sets.collect()}
+    groups = {}
+    for r in rare_groups(sets, idf, 0.8).collect():
+        groups.setdefault(r.doc_id, {})[r.bucket] = (r.weight, r.early)
+    near = [(a, b) for a in held for b in held if a < b and weighted_jaccard(*held[a], *held[b]) >= 0.8]
+    assert len(near) > 50 and all(any(min(groups[a][k], groups[b][k])[1] for k in groups[a].keys() & groups[b].keys()) for a, b in near if groups[a] != groups[b])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (99, 100), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
@@ -89,4 +116,7 @@ def test_reordered_items_are_found(spark):
         got = {(r.doc_id, r.item_id): r.coverage for r in benchmark_hits(docs, bench, at_once=at_once).collect()}
         assert got == expected
     assert {r.doc_id for r in without_benchmark(docs, bench).collect()} == {2, 3, 4, 5}
+    odd = [(None, texts[0]), (None, "fine"), (9, texts[1]), (9, "fine too"), (9, None)]
+    odd = spark.createDataFrame([(i, t, "x", 1) for i, t in odd], SCHEMA)
+    assert {(r.doc_id, r.text) for r in without_benchmark(odd, bench).collect()} == {(None, "fine"), (9, "fine too"), (9, None)}
     assert benchmark_hits(docs.limit(0), bench).count() == benchmark_hits(docs, bench.limit(0)).count() == 0
