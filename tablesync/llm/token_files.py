@@ -4,8 +4,9 @@ ORC keeps the ids with its integer run-length encoding, a row index with minima
 and maxima for every few thousand rows, and a Bloom filter on ``doc_id``.  A
 reader takes single stripes, and a filter on ``doc_id`` skips the others.
 
-Each file covers a range of ids; rows within it ascend.  Null texts count as
-empty and hold the end id alone.  Repeated ids keep all their rows.
+Each file covers a range of ids; rows within it ascend and are numbered.  Null texts
+count as empty and hold the end id alone.  Repeated ids keep all their rows, in the
+order in which the file has them.
 """
 
 from __future__ import annotations
@@ -108,9 +109,10 @@ def encoded(docs: DataFrame, tokenizer_dir: str, vocabulary: str = VOCABULARY) -
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_dir: str) -> None:
-    """Writes ``part, doc_id, ids`` to ORC files at ``path`` that follow each other by ``part``."""
+    """Writes ``part, row, doc_id, ids`` to ORC files at ``path`` that follow each other by ``part``, then ``row``."""
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    out = encoded(ordered, tokenizer_dir).withColumn("part", F.spark_partition_id()).select("part", "doc_id", "ids")
+    number = F.monotonically_increasing_id()
+    out = encoded(ordered, tokenizer_dir).select(F.spark_partition_id().alias("part"), number.alias("row"), "doc_id", "ids")
     options = {
         "orc.bloom.filter.columns": "doc_id",
         "orc.row.index.stride": "4096",
@@ -130,16 +132,16 @@ def token_index(spark, path: str) -> DataFrame:
             ids = lists.values.to_numpy(zero_copy_only=False).astype("<u4")
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(at, at[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("part"), batch.column("doc_id"), pa.array(np.diff(at).astype(np.int64)), pa.array(sums, pa.int64())],
-                ["part", "doc_id", "n_tokens", "ids_crc32"],
+                [*(batch.column(c) for c in ("part", "row", "doc_id")), pa.array(np.diff(at).astype(np.int64)), pa.array(sums, pa.int64())],
+                ["part", "row", "doc_id", "n_tokens", "ids_crc32"],
             )
 
-    schema = "part int, doc_id long, n_tokens long, ids_crc32 long"
-    files = spark.read.schema("part int, doc_id long, ids array<int>").orc(path)
+    schema = "part int, row long, doc_id long, n_tokens long, ids_crc32 long"
+    files = spark.read.schema("part int, row long, doc_id long, ids array<int>").orc(path)
     sizes = files.select("part", F.size("ids").cast("long").alias("n")).groupBy("part").agg(F.sum("n").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("part").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("part").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     rows = files.mapInArrow(digest, schema).withColumn("inner", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
     return rows.join(sizes, "part").select("doc_id", (F.col("offset") + F.col("inner")).alias("start"), "n_tokens", "ids_crc32")
 

@@ -34,6 +34,18 @@ def test_token_files_round_trip(spark, monkeypatch):
     assert tokenized(frame(spark, [])).count() == 0
 
 
+def test_starts_of_repeated_ids_match_the_files(spark, tmp_path):
+    texts = ["one", "two words here", None, "and three more words", "", "é"]
+    docs = frame(spark, [(i % 3 if i % 7 else None, texts[i % 6], None) for i in range(60)]).repartition(5)
+    token_files.write_token_files(docs, str(tmp_path / "t"), os.environ["TOKENIZER_DIR"])
+    files = spark.read.orc(str(tmp_path / "t")).orderBy("part", "row").collect()
+    start, expected = 0, []
+    for r in files:
+        expected.append((r.doc_id, start, len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())))
+        start += len(r.ids)
+    assert sorted(map(tuple, token_files.token_index(spark, str(tmp_path / "t")).collect()), key=str) == sorted(expected, key=str)
+
+
 def test_permutation_is_one(spark):
     for n in (1, 2, 5, 4095, 4096, 4097, 10000, 65536, 1048573):
         out = spark.range(n).select(permuted(F.col("id"), F.lit(n).cast("long"), F.lit(5)).alias("x"))
