@@ -166,7 +166,8 @@ def mixed_documents(docs: DataFrame, weights=(1, 2, 3)) -> DataFrame:
     passes = passes.join(documents.select("row", "size"), "row")
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     chosen = F.flatten(F.transform("spans", lambda s: F.slice("words", (s.first + 1).cast("int"), s.n.cast("int"))))
-    joined = own.select("doc", "row", "text").join(passes, "row").withColumn("words", F.when(F.col("n") < F.col("size"), words))
+    # The text travels once, inside ``doc``.
+    joined = own.select("doc", "row").join(passes, "row").withColumn("text", F.col("doc.text")).withColumn("words", F.when(F.col("n") < F.col("size"), words))
     text = F.when(F.col("n") < F.col("size"), F.array_join(chosen, " ")).otherwise(F.col("text"))
     out = joined.select("doc", text.alias("mixed_text"))
     fields = {"text": F.col("mixed_text"), "n_chars": F.length("mixed_text").cast("long")}
