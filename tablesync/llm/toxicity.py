@@ -2,7 +2,8 @@
 
 Categories come in a fixed order.  Each has a logistic regression over hashed
 words, which also reads the probabilities of all earlier
-categories.  In training these come from models that did not see the row, so
+categories.  It uses only words that are clearly more or less frequent in the category
+than chance allows, and so can't learn texts by the rare words they hold.  In training these come from models that did not see the row, so
 that later models learn from honest ones.
 
 The chain is fitted on at most ``fit_rows`` labelled documents, those with the smallest
@@ -50,19 +51,34 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-class Linear:
-    """A logistic regression over a text's distinct words and some dense columns."""
+def telling_cells(first, cells, y: np.ndarray, texts: int = 5, deviations: float = 3.0) -> np.ndarray:
+    """Cells of at least ``texts`` texts whose share of positive ones is this many standard deviations from the usual."""
+    held = np.bincount(cells, minlength=CELLS)
+    positive = np.bincount(cells, np.repeat(y, np.diff(first)), CELLS)
+    share = y.mean() if len(y) else 0.0
+    spread = np.sqrt(held * (1 - held / max(len(y), 1)) * share * (1 - share))
+    return np.flatnonzero((held >= texts) & (np.abs(positive - held * share) >= deviations * np.maximum(spread, 0.5)))
+
 
-    def __init__(self, first, cells, dense, y, passes: int = 8, batch: int = 256, l2: float = 1e-6, rate: float = 0.3):
-        self.w, self.v = np.zeros(CELLS), np.zeros(dense.shape[1])
+class Linear:
+    """A logistic regression over a text's telling words and some dense columns."""
+
+    def __init__(self, first, cells, dense, y, passes: int = 30, batch: int = 256, l2: float = 1e-5, rate: float = 0.3):
+        # Training knows the telling cells alone, by their place among them.
+        telling = telling_cells(first, cells, y)
+        place = np.full(CELLS, -1)
+        place[telling] = np.arange(len(telling))
+        used = place[cells] >= 0
+        first, cells = np.append(0, np.cumsum(used))[first], place[cells][used]
+        self.w, self.v = np.zeros(len(telling)), np.zeros(dense.shape[1])
         self.bias = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
-        squares, dense_squares, bias_square = np.full(CELLS, 1e-8), np.full(dense.shape[1], 1e-8), 1e-8
+        squares, dense_squares, bias_square = np.full(len(telling), 1e-8), np.full(dense.shape[1], 1e-8), 1e-8
         order = np.random.default_rng(7)
         for _ in range(passes):
             for rows in np.array_split(order.permutation(len(y)), -(-len(y) // batch)):
                 start, part = _part(first, cells, rows)
                 error = (self.predict(start, part, dense[rows]) - y[rows]) / len(rows)
-                gradient = np.bincount(part, np.repeat(error, np.diff(start)), CELLS) + l2 * self.w
+                gradient = np.bincount(part, np.repeat(error, np.diff(start)), len(telling)) + l2 * self.w
                 squares += gradient**2
                 self.w -= rate * gradient / np.sqrt(squares)
                 step = error @ dense[rows]
@@ -70,6 +86,9 @@ class Linear:
                 self.v -= rate * step / np.sqrt(dense_squares)
                 bias_square += error.sum() ** 2
                 self.bias -= rate * error.sum() / np.sqrt(bias_square)
+        weights = np.zeros(CELLS)
+        weights[telling] = self.w
+        self.w = weights
 
     def predict(self, first, cells, dense) -> np.ndarray:
         return _sigmoid(_sums(first, self.w[cells]) + dense @ self.v + self.bias)

@@ -7,7 +7,7 @@ from tablesync.llm.languages import fit, in_known_language, predicted, with_lang
 from tablesync.llm.nearest import nearest
 from tablesync.llm.preferences import preference_pairs
 from tablesync.llm.tables import read_table
-from tablesync.llm.toxicity import scored, toxic_documents, train
+from tablesync.llm.toxicity import CONTEMPT, INSULTS, scored, toxic_documents, train
 
 
 def test_languages_of_held_out_documents(spark, sf):
@@ -65,6 +65,20 @@ def test_toxicity_agrees_with_labels(spark, sf):
     assert scored(docs, train(docs.limit(0), ["bad"]), ["bad"]).where("bad = 0").count() == 54
 
 
+def test_toxicity_of_unseen_texts_beats_the_word_list(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    labelled = read_table(spark, folder, "documents").join(read_table(spark, folder, "labels"), "doc_id").select("doc_id", "text", "toxic")
+    seen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    unseen = labelled.where(~seen)
+    named = F.lower("text").rlike(r"\b(" + "|".join(INSULTS + CONTEMPT) + r")\b").alias("named")
+    found = scored(unseen, train(labelled.where(seen), ["toxic"]), ["toxic"]).select("doc_id", (F.col("toxic") >= 0.5).alias("found"))
+    rows = unseen.select("doc_id", "toxic", named).join(found, "doc_id").collect()
+    toxic = [r for r in rows if r.toxic]
+    caught = sum(r.found for r in toxic)
+    assert caught >= 0.7 * len(toxic) and caught > sum(bool(r.named) for r in toxic)
+    assert sum(r.found for r in rows if not r.toxic) <= 0.05 * caught
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(1)
     data = rng.standard_normal((3000, 16)) * rng.uniform(0.5, 2, (3000, 1))
