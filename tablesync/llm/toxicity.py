@@ -170,6 +170,8 @@ def toxic_documents(spark, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where("toxic is not null")
+    # The sample is chosen by ids alone and small enough to broadcast, so no text is shuffled.
+    labels = F.broadcast(hashed_sample(labels, FIT_ROWS))
     toxic = F.col("toxic") == 1
     labelled = docs.join(labels, "doc_id").select(
         "doc_id",
