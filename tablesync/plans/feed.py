@@ -29,9 +29,11 @@ from tablesync.functions.slots import render
 from tablesync.plans.loads import LoadJob, LostValueError, load, run_load, write_rows
 from tablesync.plans.rules import lost_values, rules_for_job
 from tablesync.plans.tables import fresh_target, growing_target, read_table, table_source
+from tablesync.session import work_dir
 from tablesync.sinks import Target, read_target, write
 from tablesync.sinks.fingerprints import new_store
-from tablesync.sources.landed import lines_under, parse_lines, quarantine_lines
+from tablesync.sources.landed import FEED_COLUMNS as LANDED_COLUMNS
+from tablesync.sources.landed import lines_under, parse_lines, quarantine_lines, recovered_fields
 from tablesync.sources.readers import Source
 
 FEED_COLUMNS = ["keycol", "valuecol", "src_timestamp", "src_date", "extract_date", "row_hash"]
@@ -201,6 +203,19 @@ def landed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_lines(read_table(spark, folder, "landed_files"))
 
 
+def recovered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of files that came with semicolons instead of commas, now as feed rows.
+
+    ``landed_quarantine`` then holds only the lines that stay malformed.
+    """
+    work_dir(spark)
+    lines = recovered_fields(read_table(spark, folder, "landed_files")).checkpoint(eager=True)
+    stay = lines.where("recovered is null").drop("recovered")
+    write(stay, fresh_target(spark, "landed_quarantine"), "append")
+    values = [F.col("recovered")[i].alias(name) for i, name in enumerate(LANDED_COLUMNS)]
+    return lines.where("recovered is not null").select("file_path", "line_no", *values)
+
+
 def files_load(
     spark: SparkSession,
     folder: str,

@@ -26,7 +26,7 @@ from tablesync.sources.paths import dataset_path
 
 FEED_COLUMNS = ("keycol", "valuecol", "src_timestamp", "src_date", "row_hash")
 
-# Stands for a comma between fields; control characters that no export holds in this order.
+# Stands for a separator between fields; control characters that no export holds in this order.
 _BETWEEN = "\u0001\u0002\u0001"
 
 
@@ -44,11 +44,11 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(no_mark, r"\r\z", "")
 
 
-def split_fields(text: Column) -> Column:
+def split_fields(text: Column, separator: str = ",") -> Column:
     """Fields of a CSV line as an array; quotes removed, empty fields NULL."""
     parts = F.transform(
         F.split(text, '"', -1),
-        lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit(_BETWEEN))).otherwise(part),
+        lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(separator), F.lit(_BETWEEN))).otherwise(part),
     )
     raw = F.split(F.array_join(parts, '"'), _BETWEEN, -1)
 
@@ -95,6 +95,26 @@ def quarantine_lines(
     )
 
 
+def recovered_fields(
+    lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS, separator: str = ";", latest: bool = True
+) -> DataFrame:
+    """The quarantined lines with ``recovered``: their fields if the file was delivered with another separator.
+
+    That is so if the file's first line is the header with ``separator`` in place of
+    commas.  Lines of other files, and lines that have the wrong number of fields either
+    way, have NULL there.  The few headers are joined to the quarantine, not to all lines.
+    """
+    headers = choose_landing(lines, latest=latest).where(
+        (F.col("line_no") == 1) & (clean_line(F.col("line")) == separator.join(columns))
+    )
+    files = headers.select("file_path", F.lit(True).alias("__other"))
+    fields = split_fields(clean_line(F.col("line")), separator)
+    whole = F.col("__other") & (F.size(fields) == len(columns))
+    return quarantine_lines(lines, columns, latest).join(files, "file_path", "left").select(
+        "file_path", "line_no", "line", "fields", F.when(whole, fields).alias("recovered")
+    )
+
+
 def lines_under(lines: DataFrame, base_uri: str, data_set: str) -> DataFrame:
     """Lines of files lying under ``<base_uri>/<data_set>`` (schemes normalised)."""
     folder = dataset_path(base_uri, data_set)

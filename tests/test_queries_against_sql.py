@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablesync.plans import employees, feed, star
+from tablesync.plans import employees, feed, repairs, star
 from tests.compare import assert_same
 
 CASES = [
@@ -22,6 +22,8 @@ CASES = [
     (lambda spark, folder: feed.history_periods(spark, folder).drop("valuecol"), feed.FEED_HISTORY_PERIODS_SQL),
     (feed.fingerprint_store, feed.FEED_FINGERPRINT_STORE_SQL),
     (employees.reconciled, employees.EMPLOYEES_RECONCILED_SQL),
+    (lambda spark, folder: repairs.repair_employees(spark, folder).drop("load_date", "load_batch"), repairs.REPAIRED_EMPLOYEES_SQL),
+    (repairs.roll_back_feed, repairs.ROLLED_BACK_FEED_SQL),
     (employees.fingerprints, employees.EMPLOYEES_FINGERPRINTS_SQL),
     (employees.skipped_changes, employees.EMPLOYEES_SKIPPED_CHANGES_SQL),
     (employees.full_load, employees.EMPLOYEES_FULL_SQL),
