@@ -132,7 +132,7 @@ def buckets(docs: DataFrame, idf, length: int, bands: int, rows: int) -> DataFra
 
 
 def shingle_sets(docs: DataFrame, idf, length: int) -> DataFrame:
-    """``doc_id, shingles, weights``: each text's shingle hashes in order, packed, and their weights."""
+    """``doc_id, shingles, weights, total``: each text's shingle hashes in order, packed, their weights and the sum of these."""
 
     def packed(batches):
         for piece in pieces(batches):
@@ -145,11 +145,12 @@ def shingle_sets(docs: DataFrame, idf, length: int) -> DataFrame:
                     piece.column("doc_id"),
                     pa.array([prints[a:b].tobytes() for a, b in parts], pa.binary()),
                     pa.array([weights[a:b].tobytes() for a, b in parts], pa.binary()),
+                    pa.array(np.bincount(owner, weights, piece.num_rows)),
                 ],
-                ["doc_id", "shingles", "weights"],
+                ["doc_id", "shingles", "weights", "total"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(packed, "doc_id long, shingles binary, weights binary")
+    return docs.select("doc_id", "text").mapInArrow(packed, "doc_id long, shingles binary, weights binary, total double")
 
 
 def rare_groups(texts: DataFrame, idf, similarity: float) -> DataFrame:
@@ -183,10 +184,16 @@ def rare_groups(texts: DataFrame, idf, similarity: float) -> DataFrame:
     return texts.select("doc_id", "shingles", "weights").mapInArrow(rare, schema)
 
 
-def _may_match(weight: str, early: str, other_weight: str, other_early: str) -> Column:
-    """Whether the lighter of two texts has their shingle early."""
+def _highest(weight: str, other: str) -> Column:
+    """The most that two texts of these weights can have in common: the lighter one as a share of the heavier."""
+    return F.least(weight, other) / F.greatest(weight, other) * (1 + 1e-6)
+
+
+def _may_match(weight: str, early: str, other_weight: str, other_early: str, similarity: float) -> Column:
+    """Whether two texts are close enough in weight, and the lighter one has their shingle early."""
     no_heavier = lambda a, b: F.col(a) <= F.col(b) * (1 + 1e-6)
-    return (F.col(early) & no_heavier(weight, other_weight)) | (F.col(other_early) & no_heavier(other_weight, weight))
+    first = (F.col(early) & no_heavier(weight, other_weight)) | (F.col(other_early) & no_heavier(other_weight, weight))
+    return first & (_highest(weight, other_weight) >= similarity)
 
 
 def _different(members: DataFrame) -> DataFrame:
@@ -243,14 +250,22 @@ def near_links(docs: DataFrame, ids: DataFrame, similarity: float, length: int,
     # First each bucket's smallest id meets all members.
     hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"))
     pairs = members.join(hubs, "bucket").where("doc_id > hub")
-    scored = saved(_similarities(pairs.select("doc_id", "hub").distinct(), sets), "near-scores")
+    # Pairs too unequal in weight need no comparison; what they can reach at most stands for their similarity.
+    weights = sets.select("doc_id", F.col("total").alias("weight"))
+    of_hubs = weights.toDF("hub", "hub_weight")
+    weighed = pairs.select("doc_id", "hub").distinct().join(weights, "doc_id").join(of_hubs, "hub")
+    weighed = saved(weighed.select("doc_id", "hub", _highest("weight", "hub_weight").alias("similarity")), "near-pairs")
+    close = _similarities(weighed.where(F.col("similarity") >= similarity).select("doc_id", "hub"), sets)
+    scored = saved(close.unionByName(weighed.where(F.col("similarity") < similarity)), "near-scores")
     links = _linked(scored, similarity)
     judged = pairs.join(scored, ["doc_id", "hub"]).select("bucket", "doc_id", "similarity")
     missed = judged.where(F.col("similarity") < similarity)
     nearest = missed.groupBy("bucket").agg(F.max("similarity").alias("nearest"))
     left = judged.join(nearest, "bucket").where(F.col("similarity") <= F.col("nearest") + (1 - similarity) + 1e-9)
     left = _in_several_classes(left.select("bucket", "doc_id"), links).select("doc_id").distinct()
-    grouped = saved(rare_groups(sets.join(left, "doc_id", "left_semi"), idf, similarity), "near-rare")
+    # The rounds to come move these sets alone.
+    sets = saved(sets.join(left, "doc_id", "left_semi"), "near-sets")
+    grouped = saved(rare_groups(sets, idf, similarity), "near-rare")
     # A text that has the shingle late needs a lighter one that has it early.
     lightest = grouped.where("early").groupBy("bucket").agg((F.min("weight") * (1 - 1e-6)).alias("lightest"))
     useful = grouped.join(lightest, "bucket").where("early or weight >= lightest").drop("lightest")
@@ -265,7 +280,7 @@ def near_links(docs: DataFrame, ids: DataFrame, similarity: float, length: int,
         named = {"doc_id": "hub", "class": "hub_class", "weight": "hub_weight", "early": "hub_early"}
         hubs = saved(hubs.select("bucket", *(F.col(f"id.{old}").alias(new) for old, new in named.items())), "near-hubs")
         pairs = members.join(hubs, "bucket").where("class <> hub_class")
-        pairs = pairs.where(_may_match("weight", "early", "hub_weight", "hub_early"))
+        pairs = pairs.where(_may_match("weight", "early", "hub_weight", "hub_early", similarity))
         pairs = pairs.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct()
         links = links.unionByName(_linked(saved(_similarities(pairs, sets), "near-scores"), similarity))
         met = hubs.select("bucket", F.col("hub").alias("doc_id"))
