@@ -20,16 +20,17 @@ from tablesync.streaming.loads import (
 )
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Table ``name`` of ``folder``, a file or a folder of files, read as a stream."""
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Table ``name`` of ``folder``, a file or a folder of files, read as a stream.
+
+    With None for ``files_per_batch`` a batch takes all files that have arrived.  Every
+    batch is compared with what the target holds, so a long backlog needs few of them.
+    """
     schema = read_table(spark, folder, name).schema
     # A plain path must be a folder; a pattern, which matches this path alone, may be a file as well.
     pattern = table_path(folder, name)[:-1] + "[t]"
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(pattern)
-    )
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**limit).parquet(pattern)
 
 
 def _stamp() -> dict:
@@ -40,7 +41,7 @@ def feed_hash_delta_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed; append each (keycol, row_hash) pair feed_loaded lacks, once."""
     loaded = read_table(spark, folder, "feed_loaded")
     run = new_run_dir(spark, "feed-hash-stream")
-    new = hash_delta_stream(table_stream(spark, folder, "employee_feed"), loaded, ["keycol"], "row_hash")
+    new = hash_delta_stream(table_stream(spark, folder, "employee_feed", files_per_batch=None), loaded, ["keycol"], "row_hash")
     append_stream(new, loaded.schema, f"{run}/rows", f"{run}/checkpoint", _stamp())
     out = read_batches(spark, f"{run}/rows", loaded.schema)
     return out.select("keycol", "row_hash", "valuecol", "src_timestamp", "src_date")
