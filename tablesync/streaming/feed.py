@@ -73,7 +73,7 @@ def landed_files_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed files; parse each path once at its first landing."""
     run = new_run_dir(spark, "landed-stream")
     landed_files_stream(
-        table_stream(spark, folder, "landed_files"),
+        table_stream(spark, folder, "landed_files", files_per_batch=None),
         f"{run}/rows",
         f"{run}/quarantine",
         f"{run}/registry",

@@ -46,3 +46,14 @@ def test_a_backlog_of_new_pairs_takes_one_batch(spark, tmp_path, batches):
     rows = streams.feed_hash_delta_stream(spark, str(tmp_path)).collect()
     assert sorted(((r.keycol, r.row_hash) for r in rows), key=str) == sorted([("k", "B"), (None, "X"), ("k", None)], key=str)
     assert batches == {0}
+
+
+def test_a_backlog_of_landed_files_takes_one_batch(spark, tmp_path, batches):
+    # Made-up lines; the second file landed twice.
+    landed = [[(f"s3://b/{path}.csv", n, f"{path}{day},v,,,h", day) for n in (1, 2, 3)] for path, day in (("a", 1), ("b", 2), ("b", 1))]
+    _arrive(spark, tmp_path, "lines", landed, "file_path string, line_no long, line string, day int")
+    lines = spark.read.parquet(f"{tmp_path}/lines.parquet").selectExpr("file_path", "line_no", "line", "make_timestamp_ntz(2024, 1, day, 0, 0, 0) landed_at")
+    lines.repartition(3, "line").write.parquet(f"{tmp_path}/landed_files.parquet")
+    rows = streams.landed_files_ingest_stream(spark, str(tmp_path)).collect()
+    assert sorted((r.keycol, r.line_no) for r in rows) == [("a1", 2), ("a1", 3), ("b1", 2), ("b1", 3)]
+    assert batches == {0}
