@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.operators.changes import latest_per_key
+from tablesync.operators.changes import changes_step_by_step, latest_per_key
 from tablesync.operators.transforms import conform_to_target
 from tablesync.plans.feed import FEED_COLUMNS, feed
 from tablesync.plans.tables import growing_target
@@ -17,41 +17,6 @@ from tablesync.sinks import Target, read_target, write
 from tablesync.sinks.runs import shown_runs
 
 
-def changes_step_by_step(rows: DataFrame, latest: DataFrame, key: str, hash_column: str, step: str) -> DataFrame:
-    """The ``rows`` that differ from their key's latest version, if ``step`` after ``step`` is loaded.
-
-    ``latest`` holds one row for each key.  All rows of a step are compared with what the
-    key had before it, and the smallest of the new hashes (NULL last) is what the next
-    step meets.  So the two smallest hashes of each key and step decide everything, and
-    one pass serves all steps: what a hot key costs grows with its steps, not its rows.
-    """
-    order = [F.col(hash_column).isNull(), F.col(hash_column)]
-    hashes = rows.select(key, step, hash_column).distinct()
-    place = F.row_number().over(Window.partitionBy(key, step).orderBy(*order))
-    two = hashes.withColumn("place", place).where("place <= 2")
-    per_step = two.groupBy(key, step).agg(F.array_sort(F.collect_list(F.struct("place", F.col(hash_column).alias("hash")))).alias("two"))
-    steps = per_step.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(F.col(step).alias("step"), F.col("two.hash").alias("hashes")))).alias("steps"))
-    held = latest.select(F.col(key).alias("held_key"), F.col(hash_column).alias("hash"), F.lit(True).alias("held"))
-    met = steps.join(held, F.col(key).eqNullSafe(F.col("held_key")), "left").withColumn(
-        "met",
-        F.expr(
-            """aggregate(
-                 steps,
-                 struct(coalesce(held, false) as held, hash, slice(transform(steps, s -> struct(s.step, false as held, hash)), 1, 0) as met),
-                 (state, s) -> struct(
-                   true as held,
-                   if(exists(s.hashes, h -> not (state.held and h <=> state.hash)),
-                      filter(s.hashes, h -> not (state.held and h <=> state.hash))[0], state.hash) as hash,
-                   concat(state.met, array(struct(s.step, state.held, state.hash))) as met)
-               ).met"""
-        ),
-    )
-    met = met.select(F.col(key).alias("met_key"), F.explode("met").alias("met"))
-    same_step = F.col(key).eqNullSafe(F.col("met_key")) & (F.col(step) == F.col("met.step"))
-    differs = ~(F.col("met.held") & F.col(hash_column).eqNullSafe(F.col("met.hash")))
-    return rows.join(met, same_step).where(differs).select(*rows.columns)
-
-
 def _run_name(day: _dt.date) -> str:
     return f"day-{day.isoformat()}"
 

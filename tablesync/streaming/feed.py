@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,12 @@ def _stamp() -> dict:
     return {"load_date": F.current_timestamp().cast("timestamp_ntz")}
 
 
+def _delivery() -> Column:
+    """The file of a row, named so that files sort in the order in which a stream takes them."""
+    written = F.unix_micros(F.col("_metadata.file_modification_time")).cast("string")
+    return F.concat(F.lpad(written, 20, "0"), F.lit(" "), F.col("_metadata.file_path"))
+
+
 def feed_hash_delta_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed; append each (keycol, row_hash) pair feed_loaded lacks, once."""
     loaded = read_table(spark, folder, "feed_loaded")
@@ -51,14 +57,16 @@ def feed_latest_hash_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed; append rows differing from their key's latest loaded version."""
     loaded = read_table(spark, folder, "feed_loaded")
     run = new_run_dir(spark, "feed-latest-stream")
+    feed = table_stream(spark, folder, "employee_feed", files_per_batch=None)
     latest_hash_stream(
-        table_stream(spark, folder, "employee_feed"),
+        feed.withColumn("delivery", _delivery()),
         loaded,
         f"{run}/rows",
         f"{run}/checkpoint",
         "keycol",
         "row_hash",
         "load_date",
+        "delivery",
     )
     return read_batches(spark, f"{run}/rows", loaded.schema)
 
@@ -87,6 +95,6 @@ def events_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
     schema = read_table(spark, folder, "events").schema
     run = new_run_dir(spark, "events-latest-stream")
     order = "ts desc, event_id asc nulls last"
-    latest_per_key_stream(table_stream(spark, folder, "events"), ["user_id"], order, f"{run}/state", f"{run}/checkpoint")
+    latest_per_key_stream(table_stream(spark, folder, "events", files_per_batch=None), ["user_id"], order, f"{run}/state", f"{run}/checkpoint")
     state = read_state(spark, f"{run}/state")
     return state if state is not None else spark.createDataFrame([], schema)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.operators.changes import anti_join, delta_by_hash, target_fingerprints
+from tablesync.operators.changes import anti_join, changes_step_by_step, delta_by_hash, target_fingerprints
 from tablesync.operators.transforms import conform_to_target
 from tablesync.sinks.state import last_merged, merge_by_key, state_of
 from tablesync.sources.landed import choose_landing, parse_lines, quarantine_lines
@@ -108,9 +108,14 @@ def latest_hash_stream(
     key: str,
     hash_column: str,
     stamp_column: str,
+    delivery: str | None = None,
 ) -> None:
     """Append stream rows that differ from their key's latest version, by ``stamp_column``.
 
+    The text column ``delivery`` tells apart, in their order, the deliveries that a batch
+    holds.  Each is compared with what the ones before it left, as if it came on its own, so a
+    batch may take any number of them and the state is read and written once for all.
+
     Each key's latest version is ranked once, when the stream first starts, and then kept
     in a state table.  A batch reads and writes only the parts of it that hold its keys.
     Appended rows are stamped later than all that the target held at that start.
@@ -131,8 +136,17 @@ def latest_hash_stream(
         stamp = max(now, top + dt.timedelta(seconds=batch_id + 1)) if top else now
         shape = batch.select(key, hash_column, F.lit(stamp).cast("timestamp_ntz").alias(stamp_column))
         known = state_of(shape, state, [key])
-        new = delta_by_hash(batch, known, hash_column, [key])
-        rows = conform_to_target(new.withColumn(stamp_column, F.lit(stamp).cast("timestamp_ntz")), target.schema)
+        if delivery:
+            names = sorted(r[0] for r in batch.select(delivery).distinct().collect())
+            # Versions of later deliveries are later by a microsecond each.
+            stamps = [(name, stamp + dt.timedelta(microseconds=i)) for i, name in enumerate(names)]
+            stamped = F.broadcast(spark.createDataFrame(stamps, f"{delivery} string, {stamp_column} timestamp_ntz"))
+            changed = changes_step_by_step(batch, known, key, hash_column, delivery)
+            new = changed.drop(stamp_column).join(stamped, delivery)
+        else:
+            new = delta_by_hash(batch, known, hash_column, [key])
+            new = new.withColumn(stamp_column, F.lit(stamp).cast("timestamp_ntz"))
+        rows = conform_to_target(new, target.schema)
         _write_batch(rows, out_path, batch_id)
         written = spark.read.schema(target.schema).parquet(f"{out_path}/{BATCH}={batch_id}")
         merge_by_key(versions(written), state, [key], order, batch=batch_id + 1)

@@ -41,6 +41,14 @@ def _feed(spark, folder, *deliveries):
     held.to(spark.createDataFrame([], LOADED).schema).write.parquet(f"{folder}/feed_loaded.parquet")
 
 
+def test_a_backlog_of_deliveries_is_compared_one_by_one(spark, tmp_path, batches):
+    _feed(spark, tmp_path, [("k", "A"), ("k", "B")], [("k", "A"), (None, "X")], [("k", "A"), ("k", "C"), (None, "X"), (None, None)])
+    rows = streams.feed_latest_hash_stream(spark, str(tmp_path)).orderBy("load_date").collect()
+    assert [r.row_hash for r in rows if r.keycol == "k"] == ["B", "A", "C"]
+    assert [r.row_hash for r in rows if r.keycol is None] == ["X", None]
+    assert batches == {0}
+
+
 def test_a_backlog_of_new_pairs_takes_one_batch(spark, tmp_path, batches):
     _feed(spark, tmp_path, [("k", "A"), ("k", "B")], [("k", "B"), (None, "X")], [("k", None), (None, "X")])
     rows = streams.feed_hash_delta_stream(spark, str(tmp_path)).collect()
