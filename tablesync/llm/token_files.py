@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ END = 1
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a worker remembers; beyond it the worker starts afresh. It only affects speed.
 REMEMBERED = 4_000_000
+#: Words that are encoded as one text. It only affects speed.
+TOGETHER = 256
 
 
 class _Encoder:
@@ -41,6 +44,11 @@ class _Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether a token ends a word, by its id.
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -49,13 +57,33 @@ class _Encoder:
         self.size = np.zeros(0, np.int64)
         self.ids = np.empty(0, np.int32)
 
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words`` one after another, and where a token ends a word. Longer texts take less time for each word."""
+        lists = self._encoded([" ".join(words[i : i + TOGETHER]) for i in range(0, len(words), TOGETHER)])
+        ids = np.fromiter(chain.from_iterable(lists), np.int32)
+        return ids, np.flatnonzero(self.last[ids])
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.hashes) > REMEMBERED:
             self.forget()
-        lists = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        size = np.fromiter(map(len, lists), np.int64, len(lists))
-        new = np.fromiter((i for ids in lists for i in ids), np.int32, int(size.sum()))
-        begin = len(self.ids) + np.cumsum(size) - size
+        size, begin = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        letters = np.fromiter(map(str.isalpha, words), bool, len(words))
+        joined = np.flatnonzero(letters)
+        new, ends = self._joined([words[i] for i in joined.tolist()])
+        if len(ends) != len(joined):
+            # Some word has several parts, so the ends don't tell the words.
+            joined, new, ends, letters = joined[:0], new[:0], ends[:0], np.zeros(len(words), bool)
+        size[joined] = np.diff(ends, prepend=-1)
+        begin[joined] = ends + 1 - size[joined]
+        single = np.flatnonzero(~letters)
+        lists = self._encoded([words[i] for i in single.tolist()])
+        size[single] = np.fromiter(map(len, lists), np.int64, len(lists))
+        begin[single] = len(new) + np.cumsum(size[single]) - size[single]
+        new = np.append(new, np.fromiter(chain.from_iterable(lists), np.int32, int(size[single].sum())))
+        begin += len(self.ids)
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
         self.begin, self.size = np.insert(self.begin, at, begin), np.insert(self.size, at, size)

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -34,6 +35,21 @@ def test_token_files_round_trip(spark, monkeypatch):
     assert tokenized(frame(spark, [])).count() == 0
 
 
+def test_words_encoded_together_keep_their_own_ids():
+    """Made-up texts of plain words, which are encoded together, also where one of them has several parts."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
+    encoder, tokenizer, sizes = token_files._Encoder(path), Tokenizer.from_file(path), []
+    encode = encoder._encoded
+    encoder._encoded = lambda texts: sizes.append(len(texts)) or encode(texts)
+    rnd = random.Random(4)
+    plain = ["".join(rnd.choices("abcdeéßж漢", k=rnd.randint(1, 9))) for _ in range(2000)]
+    for texts in ([" ".join(plain)], ["İstanbul ﬁn ªb", "don't stop, 12 x²"], ["ΑΣ \u1112\u1161\u11ab <|endoftext|>", "İİ a b"]):
+        ids, counts = encoder.encode(pa.array(texts))
+        expected = [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+        assert ids.tolist() == sum(expected, []) and counts.tolist() == [*map(len, expected)]
+    assert max(sizes) < 20
+
+
 def test_starts_of_repeated_ids_match_the_files(spark, tmp_path):
     texts = ["one", "two words here", None, "and three more words", "", "é"]
     docs = frame(spark, [(i % 3 if i % 7 else None, texts[i % 6], None) for i in range(60)]).repartition(5)
