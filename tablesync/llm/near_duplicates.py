@@ -7,7 +7,7 @@
    id is its hub, and every member is compared with the hub by exact weighted
    Jaccard similarity.  Members of other classes then meet the text nearest to the hub:
    in a group of edited copies that is one with few edits, close to most others.
-4. What is left in several classes is compared pair by pair within its bucket, so no
+4. What is left in several classes is compared with all others in its bucket, so no
    class is left unjoined for want of a comparison.  Texts that can't match are spared:
    with shingles in one order from rare to common, two texts that reach the similarity
    share one of the first, up to the weight that each may lack: half of the heavier text
@@ -43,6 +43,8 @@ SHINGLE = 5
 SIMILARITY = 0.5
 BANDS, ROWS = 16, 4
 CELLS = 1 << 20
+#: Weight of the texts that are compared with others at once, about one or two for each shingle. It bounds a task's memory.
+PART_WEIGHT = 1 << 18
 _TABLE = 1 << 13
 _HASH = np.uint64((1 << 40) - 1)
 
@@ -187,11 +189,6 @@ def rare_groups(texts: DataFrame, idf, similarity: float) -> DataFrame:
     return texts.select("doc_id", "shingles", "weights").mapInArrow(rare, schema)
 
 
-def _highest(weight: str, other: str) -> Column:
-    """The most that two texts of these weights can have in common: the lighter one as a share of the heavier."""
-    return F.least(weight, other) / F.greatest(weight, other) * (1 + 1e-6)
-
-
 def _different(members: DataFrame) -> DataFrame:
     """``members`` of one bucket only for buckets with the same ones, and of none with a single one."""
     rest = [c for c in members.columns if c != "bucket"]
@@ -214,6 +211,32 @@ def weighted_jaccard(a: bytes, wa: bytes, b: bytes, wb: bytes) -> float:
     return shared / (float(wa.sum(dtype=np.float64)) + float(wb.sum(dtype=np.float64)) - shared)
 
 
+def similar_classes(texts: pa.Table, others: pa.Table, similarity: float) -> pa.Table:
+    """``a, b``: the pairs of different classes of which ``texts`` and ``others`` hold similar texts.
+
+    Each text meets all others at once, through their shingles in one sorted list.
+    """
+    found = set()
+    if texts.num_rows and others.num_rows:
+        packed = others["shingles"].to_pylist()
+        owner = np.repeat(np.arange(len(packed)), [len(p) // 8 for p in packed])
+        shingles = np.frombuffer(b"".join(packed), np.uint64)
+        weights = np.frombuffer(b"".join(others["weights"].to_pylist()), np.float32).astype(np.float64)
+        total, classes = np.bincount(owner, weights, len(packed)), others["class"].to_numpy()
+        order = np.argsort(shingles)
+        shingles, weights, owner = shingles[order], weights[order], owner[order]
+        for own_class, own, weight in zip(*(texts[c].to_pylist() for c in ("class", "shingles", "weights"))):
+            own, weight = np.frombuffer(own, np.uint64), np.frombuffer(weight, np.float32).astype(np.float64)
+            low = np.searchsorted(shingles, own)
+            n = np.searchsorted(shingles, own, "right") - low
+            at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            shared = np.bincount(owner[at], np.minimum(weights[at], np.repeat(weight, n)), len(total))
+            near = shared / (total + weight.sum() - shared) >= similarity
+            found.update((own_class, c) for c in np.unique(classes[near]).tolist() if c != own_class)
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def _similarities(pairs: DataFrame) -> DataFrame:
     """``doc_id, hub, similarity`` for pairs with both texts' sets: ``shingles, weights`` and ``hs, hw``."""
 
@@ -260,13 +283,14 @@ def near_links(docs: DataFrame, ids: DataFrame, similarity: float, length: int,
     scored = _met(members.join(nearest, "bucket").where("class <> hub_class"), sets)
     links, members = _in_several_classes(members, links.unionByName(_linked(scored, similarity)))
     # At last members outside a bucket's largest class meet all that are in other classes.
-    return links.unionByName(_linked(_rest(members, sets, idf, similarity), similarity))
+    return links.unionByName(_rest(members, sets, idf, similarity))
 
 
 def _rest(members: DataFrame, sets: DataFrame, idf, similarity: float) -> DataFrame:
-    """``doc_id, hub, similarity`` for all pairs of ``members`` that share a bucket, not a class, and may be similar.
+    """``a, b``: the classes that hold similar texts which share a bucket, from all pairs of ``members`` that may be similar.
 
-    Sets travel once for each member of a bucket, not for each pair.
+    A bucket's texts are dealt into parts of bounded weight, and each part meets each one of texts
+    outside the largest class as a whole.  So sets travel once for each part that they meet, not for each pair.
     """
     classes = saved(members.select("doc_id", "class").distinct(), "near-ids")
     grouped = saved(rare_groups(sets.join(classes, "doc_id", "left_semi"), idf, similarity).join(classes, "doc_id"), "near-rare")
@@ -274,12 +298,23 @@ def _rest(members: DataFrame, sets: DataFrame, idf, similarity: float) -> DataFr
     lightest = F.min(F.when(F.col("early"), F.col("weight"))) * (1 - 1e-6)
     shared = grouped.groupBy("bucket").agg(lightest.alias("lightest"), F.min("class").alias("least"), F.max("class").alias("most"))
     useful = grouped.join(shared.where("least < most"), "bucket").where("lightest is not null and (early or weight >= lightest)")
-    able = saved(useful.select("doc_id").distinct(), "near-ids")
-    members = saved(members.join(able, "doc_id", "left_semi"), "near-left").join(sets, "doc_id")
-    named = {"doc_id": "hub", "class": "hub_class", "total": "hub_total", "shingles": "hs", "weights": "hw"}
-    hubs = members.where("class <> largest").select("bucket", *(F.col(old).alias(new) for old, new in named.items()))
-    pairs = members.join(hubs, "bucket").where("class <> hub_class and (class = largest or doc_id > hub)")
-    return saved(_similarities(pairs.where(_highest("total", "hub_total") >= similarity)), "near-scores")
+    able = saved(useful.select("doc_id", "weight").distinct(), "near-ids")
+    members = members.join(able, "doc_id").withColumn("other", F.col("class") != F.col("largest"))
+    members = saved(members, "near-left")
+    parts = members.groupBy("bucket").agg(
+        F.ceil(F.sum("weight") / PART_WEIGHT).alias("parts"),
+        F.ceil(F.sum(F.when(F.col("other"), F.col("weight"))) / PART_WEIGHT).alias("other_parts"),
+    )
+    members = members.join(parts.where("other_parts > 0"), "bucket")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), n)
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    texts = members.select("bucket", "doc_id", "class", own("parts").alias("part"), each("other_parts").alias("other_part"))
+    others = members.where("other").select("bucket", "doc_id", "class", own("other_parts").alias("other_part"), each("parts").alias("part"))
+    columns = ["bucket", "part", "other_part", "class", "shingles", "weights"]
+    # toDF gives both sides columns of their own.
+    texts, others = (df.join(sets, "doc_id").select(columns).toDF(*columns).groupBy(columns[:3]) for df in (texts, others))
+    met = texts.cogroup(others).applyInArrow(lambda a, b: similar_classes(a, b, similarity), "a long, b long")
+    return saved(met.distinct(), "near-links")
 
 
 def _linked(scored: DataFrame, similarity: float) -> DataFrame:

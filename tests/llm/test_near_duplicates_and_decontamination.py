@@ -2,6 +2,7 @@
 
 import random
 
+from tablesync.llm import near_duplicates
 from tablesync.llm.components import components
 from tablesync.llm.decontamination import benchmark_hits, without_benchmark
 from tablesync.llm.near_duplicates import (
@@ -106,6 +107,24 @@ def test_similar_texts_share_a_rare_shingle(spark):
     assert len(near) > 50 and all(any(min(groups[a][k], groups[b][k])[1] for k in groups[a].keys() & groups[b].keys()) for a, b in near if groups[a] != groups[b])
 
 
+def test_a_bucket_in_parts_joins_the_same_classes(spark, monkeypatch):
+    """Made-up texts of one bucket each step away from the next; sets move once for each part that they meet, not for each pair."""
+    rnd = random.Random(5)
+    line = words(rnd, 900)
+    docs = spark.createDataFrame([(i, " ".join(line[20 * i : 20 * i + 100])) for i in range(40)], "doc_id long, text string")
+    idf = spark.sparkContext.broadcast(shingle_weights(docs))
+    sets = near_duplicates.shingle_sets(docs, idf, 5)
+    members = docs.selectExpr("7L as bucket", "doc_id", "doc_id as class", "0L as largest")
+    compare = near_duplicates.similar_classes
+    for weight in (1 << 18, 1000):
+        monkeypatch.setattr(near_duplicates, "PART_WEIGHT", weight)
+        links = near_duplicates._rest(members, sets, idf, 0.5).collect()
+        assert {frozenset(r) for r in links} == {frozenset((i, i + 1)) for i in range(39)}
+    held = sets.selectExpr("doc_id as class", "shingles", "weights").toArrow()
+    assert compare(held, held.slice(0, 0), 0.5).num_rows == compare(held.slice(0, 0), held, 0.5).num_rows == 0
+    assert compare(held, held, 0.5).num_rows == 78
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (99, 100), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
