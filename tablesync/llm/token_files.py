@@ -26,17 +26,39 @@ from tablesync.session import new_run_dir
 
 END = 1
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose ids a worker remembers; beyond it the worker starts afresh. It only affects speed.
-REMEMBERED = 4_000_000
+#: Places for words whose ids a worker remembers, a power of 2. It only affects speed.
+PLACES = 1 << 22
+#: Ids that a worker remembers; beyond it the worker starts afresh. It only affects speed.
+REMEMBERED = 20_000_000
 #: Words that are encoded as one text. It only affects speed.
 TOGETHER = 256
 
+#: Last bytes of a letter: A-Z and a-z, or the second byte of one whose first byte is in ``_TWO_BYTES``.
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+#: First bytes of two-byte characters that are all letters, but for the signs of multiplication and division.
+_TWO_BYTES = np.zeros(256, bool)
+_TWO_BYTES[[0xC3, 0xC4, 0xC5, 0xD0, 0xD1]] = True
+#: ASCII punctuation, but for what special tokens consist of.
+_MARK = np.zeros(256, bool)
+_MARK[[ord(c) for c in "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"]] = True
+
+
+def after_letters(data: np.ndarray) -> np.ndarray:
+    """Where a punctuation mark follows a letter.  The tokenizer always parts a word there."""
+    at = np.flatnonzero(_MARK[data])
+    at = at[at > 0]
+    last, lead = data[at - 1], data[np.maximum(at - 2, 0)]
+    sign = (lead == 0xC3) & ((last == 0x97) | (last == 0xB7))
+    return at[_LETTER[last] | ((last >= 0x80) & (last < 0xC0) & _TWO_BYTES[lead] & ~sign)]
+
 
 class _Encoder:
     """Encodes texts word by word, each different word once.
 
-    The tokenizer drops white space and never joins characters across it, so a
-    text's ids are those of its words.
+    The tokenizer drops white space and never joins characters across it, nor a letter
+    and the punctuation mark behind it.  So a text's ids are those of its words, and a
+    word is the same with a comma behind it and without.
     """
 
     def __init__(self, path: str):
@@ -52,10 +74,13 @@ class _Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.hashes = np.empty(0, np.uint64)
-        self.begin = np.zeros(0, np.int64)
-        self.size = np.zeros(0, np.int64)
-        self.ids = np.empty(0, np.int32)
+        # No word's hash has the number of another place at its end, so these places are free.
+        self.hashes = np.arange(1, PLACES + 1, dtype=np.uint64)
+        self.begin = np.zeros(PLACES, np.int32)
+        self.size = np.zeros(PLACES, np.int32)
+        self.ids = np.full(1 << 16, END, np.int32)
+        #: How many of ``ids`` are in use. The first is the end id.
+        self.used = 1
 
     def _encoded(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -66,9 +91,8 @@ class _Encoder:
         ids = np.fromiter(chain.from_iterable(lists), np.int32)
         return ids, np.flatnonzero(self.last[ids])
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        if len(self.hashes) > REMEMBERED:
-            self.forget()
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each of ``words`` begin, and how many they are. A word may take another's place."""
         size, begin = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         letters = np.fromiter(map(str.isalpha, words), bool, len(words))
         joined = np.flatnonzero(letters)
@@ -83,34 +107,36 @@ class _Encoder:
         size[single] = np.fromiter(map(len, lists), np.int64, len(lists))
         begin[single] = len(new) + np.cumsum(size[single]) - size[single]
         new = np.append(new, np.fromiter(chain.from_iterable(lists), np.int32, int(size[single].sum())))
-        begin += len(self.ids)
-        at = np.searchsorted(self.hashes, hashes)
-        self.hashes = np.insert(self.hashes, at, hashes)
-        self.begin, self.size = np.insert(self.begin, at, begin), np.insert(self.size, at, size)
-        self.ids = np.append(self.ids, new)
+        begin += self.used
+        if self.used + len(new) > len(self.ids):
+            self.ids = np.append(self.ids, np.empty(len(self.ids) + len(new), np.int32))
+        self.ids[self.used : self.used + len(new)] = new
+        self.used += len(new)
+        # Of words for one place the last is written, in each of the three tables.
+        place = (hashes & np.uint64(PLACES - 1)).astype(np.int64)
+        self.hashes[place], self.begin[place], self.size[place] = hashes, begin, size
+        return begin, size
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, with the end id after each text, and the number of ids of each text."""
-        words = Words(texts)
-        hashes = words.hashes()
-        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.hashes, distinct), max(len(self.hashes) - 1, 0))
-        new = self.hashes[at] != distinct if len(self.hashes) else np.ones(len(distinct), bool)
-        if len(self.hashes) > REMEMBERED and new.any():
+        if self.used > REMEMBERED:
             self.forget()
-            new[:] = True
-        if new.any():
-            data = words.data.tobytes()
-            spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())
-            self._learn(distinct[new], [data[a:b].decode() for a, b in spans])
-            at = np.searchsorted(self.hashes, distinct)
-        begin, size = self.begin[at][which], self.size[at][which]
+        words = Words(texts, cuts=after_letters)
+        hashes = words.hashes()
+        place = (hashes & np.uint64(PLACES - 1)).astype(np.int64)
+        begin, size = self.begin[place].astype(np.int64), self.size[place].astype(np.int64)
+        new = np.flatnonzero(self.hashes[place] != hashes)
+        if len(new):
+            distinct, first, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            data, first = words.data.tobytes(), new[first]
+            spans = zip(words.start[first].tolist(), words.end[first].tolist())
+            learnt = self._learn(distinct, [data[a:b].decode() for a, b in spans])
+            begin[new], size[new] = (x[which] for x in learnt)
         # An end id stands behind the words of each text.
-        begin = np.insert(begin, words.first[1:], len(self.ids))
+        begin = np.insert(begin, words.first[1:], 0)
         size = np.insert(size, words.first[1:], 1)
         ends = np.cumsum(size)
-        source = np.append(self.ids, np.int32(END))
-        ids = source[np.repeat(begin - ends + size, size) + np.arange(ends[-1])]
+        ids = self.ids[np.repeat(begin - ends + size, size) + np.arange(ends[-1])]
         last = ends[words.first[1:] + np.arange(len(texts))]
         return ids, np.diff(last, prepend=0)
 

@@ -7,7 +7,7 @@ agree between tasks, machines and runs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,10 +62,17 @@ class Words:
     """The words of some texts, one after another.
 
     ``start`` and ``end`` are byte positions in ``data``; the words of text ``i``
-    are ``first[i]`` to ``first[i + 1]``.
+    are ``first[i]`` to ``first[i + 1]``.  ``cuts`` finds positions in ``data`` at which
+    words are cut as well.
     """
 
-    def __init__(self, texts: pa.Array, word_byte: np.ndarray = NOT_SPACE, lower: bool = False):
+    def __init__(
+        self,
+        texts: pa.Array,
+        word_byte: np.ndarray = NOT_SPACE,
+        lower: bool = False,
+        cuts: Callable[[np.ndarray], np.ndarray] | None = None,
+    ):
         if texts.null_count:
             texts = pc.fill_null(texts, "")
         texts = texts.cast(pa.large_binary())
@@ -79,13 +86,12 @@ class Words:
             self.data = LOWER[self.data]
         inside = np.zeros(len(self.data) + 2, bool)
         inside[1:-1] = word_byte[self.data]
-        change = inside[1:] != inside[:-1]
-        cut = self.at[:-1][(self.at[:-1] > 0) & (self.at[:-1] < len(self.data))]
-        touching = np.unique(cut[inside[cut] & inside[cut + 1]])  # a word ends and the next text begins with one
-        edges = np.flatnonzero(change)
-        if len(touching):
-            edges = np.sort(np.concatenate([edges, touching, touching]))
-        self.start, self.end = edges[::2], edges[1::2]
+        before, after = inside[:-1], inside[1:]
+        cut = np.zeros(len(self.data) + 1, bool)
+        cut[self.at] = True  # a word ends where the next text begins with one
+        if cuts:
+            cut[cuts(self.data)] = True
+        self.start, self.end = np.flatnonzero(after & (cut | ~before)), np.flatnonzero(before & (cut | ~after))
         self.first = np.searchsorted(self.start, self.at)
         self.first[-1] = len(self.start)
 

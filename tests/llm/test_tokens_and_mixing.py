@@ -50,6 +50,35 @@ def test_words_encoded_together_keep_their_own_ids():
     assert max(sizes) < 20
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows_it():
+    """Made-up texts of words with marks, also where a mark belongs to a special token, a contraction or a sign."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
+    encoder, tokenizer, seen = token_files._Encoder(path), Tokenizer.from_file(path), []
+    encode = encoder._encoded
+    encoder._encoded = lambda texts: seen.extend(" ".join(texts).split()) or encode(texts)
+    encoder.encode(pa.array(["Wörter wörté дом"]))
+    seen.clear()
+    encoder.encode(pa.array(["Wörter, wörté; (дом. дом, Wörter;"]))
+    assert not {"Wörter,", "Wörter", "wörté;", "дом.", "дом,"} & set(seen)
+    rnd = random.Random(9)
+    parts = ["a", "Б", "é", "×", "÷", "e\u0301", "—", "漢", "1", "²", ",", ".", "'s", "'", "|", "<|endoftext|>", "<", "=", "\u0338", "!", " ", " "]
+    texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 60))) for _ in range(600)]
+    expected = [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    for _ in range(2):
+        ids, counts = encoder.encode(pa.array(texts))
+        assert ids.tolist() == sum(expected, []) and counts.tolist() == [*map(len, expected)]
+
+
+def test_words_that_share_a_place_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(token_files, "PLACES", 8)
+    monkeypatch.setattr(token_files, "REMEMBERED", 500)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
+    encoder, tokenizer, rnd = token_files._Encoder(path), Tokenizer.from_file(path), random.Random(2)
+    for _ in range(30):
+        text = " ".join("".join(rnd.choices("abc", k=3)) for _ in range(50))
+        assert encoder.encode(pa.array([text]))[0].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_starts_of_repeated_ids_match_the_files(spark, tmp_path):
     texts = ["one", "two words here", None, "and three more words", "", "é"]
     docs = frame(spark, [(i % 3 if i % 7 else None, texts[i % 6], None) for i in range(60)]).repartition(5)
