@@ -67,18 +67,19 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def train_ftrl(x, y, rows, classes: int, rounds=12, batch=32, alpha=2.0, beta=1.0, l1=0.002, l2=0.001) -> np.ndarray:
-    """Weights learnt from ``rows`` of ``x`` by follow-the-regularised-leader.
+    """Weights learnt from ``rows`` by follow-the-regularised-leader; ``x`` gives the vectors of some rows.
 
     Each weight has a learning rate of its own, and L1 and L2 penalties.
     """
-    z = np.zeros((x.shape[1], classes), np.float32)
+    z = np.zeros((CELLS, classes), np.float32)
     n = np.zeros_like(z)
     w = np.zeros_like(z)
     order = np.random.default_rng(11)
     target = np.eye(classes, dtype=np.float32)[y]
     for _ in range(rounds):
         for at in np.array_split(order.permutation(rows), max(1, len(rows) // batch)):
-            gradient = x[at].T @ (softmax(x[at] @ w) - target[at]) / np.float32(len(at))
+            some = x(at)
+            gradient = some.T @ (softmax(some @ w) - target[at]) / np.float32(len(at))
             more = n + gradient * gradient
             z += gradient - (np.sqrt(more) - np.sqrt(n)) / np.float32(alpha) * w
             n = more
@@ -128,17 +129,22 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
     idf = (np.log((1 + frequency.max()) / (1 + frequency)) + 1).astype(np.float32)
     names = sorted({r.lang for r in rows})
     y = np.array([names.index(r.lang) for r in rows])
-    x = np.empty((len(rows), CELLS), np.float32)
-    for i, r in enumerate(rows):
-        x[i] = np.frombuffer(pa.decompress(bytes(r.damped), 2 * CELLS, "zstd", asbytes=True), np.float16)
+    packed = [bytes(r.damped) for r in rows]
     del rows
-    x = vectors(x, idf)
+
+    def x(at: np.ndarray) -> np.ndarray:
+        # Rows stay compressed, a thirtieth of their size, until they are due.
+        out = np.empty((len(at), CELLS), np.float32)
+        for row, i in zip(out, at):
+            row[:] = np.frombuffer(pa.decompress(packed[i], 2 * CELLS, "zstd", asbytes=True), np.float16)
+        return vectors(out, idf)
+
     # Every fifth row of each language is held back, so that a rare one keeps some to learn from.
-    back = np.zeros(len(x), bool)
+    back = np.zeros(len(y), bool)
     for k in range(len(names)):
         back[np.flatnonzero(y == k)[4::5]] = True
     weights = train_ftrl(x, y, np.flatnonzero(~back), len(names))
-    logits = x[back] @ weights
+    logits = x(np.flatnonzero(back)) @ weights
     heat = temperature(logits, y[back]) if back.any() else 1.0
     right = logits.max(axis=1)[logits.argmax(axis=1) == y[back]]
     return LanguageModel(names, idf, weights, heat, float(right.min()) / 4 if len(right) else 0.0)

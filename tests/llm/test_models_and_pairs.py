@@ -1,5 +1,7 @@
 """Classifiers by held-out accuracy, vector search by brute force, preference pairs by their rules."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -41,6 +43,19 @@ def test_texts_in_no_learnt_language_go(spark, sf):
     assert sorted(kept, key=str) == sorted([(r.doc_id, r.text) for r in docs.collect()] + [(None, good)], key=str)
 
 
+def test_training_rows_stay_compressed(spark):
+    """Made-up texts in two made-up languages; their vectors together would take 26 MB."""
+    rnd = np.random.default_rng(3)
+    rows = [(i, " ".join("".join(rnd.choice(list(("abcde", "vwxyz")[i % 2]), 5)) for _ in range(12)), "pq"[i % 2]) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    tracemalloc.start()
+    try:
+        assert fit(docs).names == ["p", "q"]
+        assert tracemalloc.get_traced_memory()[1] < 15e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_rare_languages_are_learnt(spark):
     """Made-up languages, one of them with 3 of 4,003 documents."""
     rng = np.random.default_rng(2)
