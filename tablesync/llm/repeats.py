@@ -8,6 +8,8 @@ window over it also starts in a document with a smaller id.
    "two or more", is sent on.
 2. Windows whose every cell has that bit are grouped exactly, by 96-bit
    fingerprints.  Windows that occur once by the sketch can't repeat, so none is lost.
+   What a task finds repeated among its own texts needs no group: of each window only
+   the smallest id there goes on, so a very common passage sends few rows.
 
 The table has about four cells for each word, up to ``max_cells``.  Beyond that
 more windows reach the exact step, and the result stays the same.
@@ -21,15 +23,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.tables import read_table, saved
-from tablesync.llm.words import Words, pieces, runs, whole_runs
+from tablesync.llm.words import Words, mix, pieces, runs, whole_runs
 
 WINDOW = 13
 _BLOCK = 1 << 16
 _ROWS = 2
+#: Windows that a task compares with each other at once.
+_COMPARED = 1 << 21
 
 
 def _windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +121,32 @@ def repeated_cells(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 <<
     return bits, width
 
 
-def repeated_windows(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 << 31) -> DataFrame:
-    """``doc_id, starts``: where windows start that a document with a smaller id holds too."""
+def _compared(a: np.ndarray, b: np.ndarray, doc_id: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """Windows with fingerprint ``a, b`` as rows, after a comparison with each other.
+
+    ``known`` is 0 for a window whose smallest id here is its own.  All others are
+    repeats; a row stands for ``known`` consecutive ones and is dealt by document.
+    """
+    order = np.lexsort((doc_id, b, a))
+    x, y, ids = a[order], b[order], doc_id[order]
+    new = np.append(True, (x[1:] != x[:-1]) | (y[1:] != y[:-1]))
+    later = np.empty(len(a), bool)
+    later[order] = ids > ids[new][np.cumsum(new) - 1]
+    follows = later[1:] & later[:-1] & (doc_id[1:] == doc_id[:-1]) & (at[1:] == at[:-1] + 1)
+    head = np.flatnonzero(np.append(True, ~follows))
+    known = np.where(later[head], np.diff(head, append=len(a)), 0).astype(np.int32)
+    a, doc_id = a[head], doc_id[head]
+    a = np.where(known > 0, a ^ mix(doc_id.view(np.uint64)), a)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x) for x in (a.view(np.int64), b[head].view(np.int32), doc_id, at[head], known)],
+        ["a", "b", "doc_id", "at", "known"],
+    )
+
+
+def repeated_stretches(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 << 31) -> DataFrame:
+    """``doc_id, stretches``: from which word to before which one windows lie that a smaller id holds too; they may overlap."""
     spark = docs.sparkSession
+    docs = docs.where("doc_id is not null")
     bits, width = repeated_cells(docs, length, max_cells)
     # Few cells repeat, so the table travels and lies on disk compressed.
     sent = spark.sparkContext.broadcast(pa.compress(bits, codec="zstd", asbytes=True))
@@ -126,6 +154,8 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 <
 
     def suspects(batches):
         table = np.frombuffer(pa.decompress(sent.value, table_bytes, codec="zstd", asbytes=True), np.uint8)
+        found: list[tuple[np.ndarray, ...]] = []
+        held = 0
         for piece in pieces(batches):
             words = Words(piece.column("text"))
             at, prints = _windows(words, length)
@@ -139,37 +169,36 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 <
                 continue
             other = runs(words.hashes(1), length)[at]
             owner = words.owner()[at]
-            ids = piece.column("doc_id").take(pa.array(owner))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(prints.view(np.int64)),
-                    pa.array((other >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                    ids,
-                    pa.array((at - words.first[owner]).astype(np.int32)),
-                ],
-                ["a", "b", "doc_id", "at"],
-            )
+            ids = piece.column("doc_id").to_numpy()[owner]
+            found.append((prints, (other >> np.uint64(32)).astype(np.uint32), ids, (at - words.first[owner]).astype(np.int32)))
+            held += len(at)
+            if held > _COMPARED:
+                yield _compared(*map(np.concatenate, zip(*found)))
+                found, held = [], 0
+        if held:
+            yield _compared(*map(np.concatenate, zip(*found)))
 
-    found = docs.select("doc_id", "text").mapInArrow(suspects, "a long, b int, doc_id long, at int")
-    first = found.groupBy("a", "b").agg(F.min("doc_id").alias("first"))
-    later = found.join(first, ["a", "b"]).where("doc_id > first")
-    return saved(later.groupBy("doc_id").agg(F.collect_list("at").alias("starts")), "repeated-windows")
+    found = docs.select("doc_id", "text").mapInArrow(suspects, "a long, b int, doc_id long, at int, known int")
+    first = F.min("doc_id").over(Window.partitionBy("a", "b"))
+    later = found.withColumn("first", first).where("known > 0 or doc_id > first")
+    end = F.col("at") + F.greatest("known", F.lit(1)) + F.lit(length - 1)
+    stretches = F.collect_list(F.struct("at", end.alias("end"))).alias("stretches")
+    return saved(later.groupBy("doc_id").agg(stretches), "repeated-stretches")
 
 
 def without_repeats(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 << 31) -> DataFrame:
     """``doc_id, n_words, n_removed, kept``: each document's remaining words, joined by single spaces."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    starts = repeated_windows(docs, length, max_cells)
+    stretches = repeated_stretches(docs, length, max_cells)
 
     def cleaned(batches):
         for piece in pieces(batches):
             words = Words(piece.column("text"))
             change = np.zeros(len(words) + 1, np.int32)
-            lists = piece.column("starts")
-            sizes = np.diff(lists.offsets.to_numpy()) if len(lists) else np.empty(0, int)
-            at = np.repeat(words.first[:-1], sizes) + lists.flatten().to_numpy(zero_copy_only=False)
-            np.add.at(change, at, 1)
-            np.add.at(change, at + length, -1)
+            lists = piece.column("stretches")
+            text_at = np.repeat(words.first[:-1], pc.fill_null(pc.list_value_length(lists), 0))
+            for side, step in zip(lists.flatten().flatten(), (1, -1)):
+                np.add.at(change, text_at + side.to_numpy(zero_copy_only=False), step)
             gone = np.cumsum(change[:-1]) > 0
             removed = np.add.reduceat(np.append(gone, False), words.first[:-1]) * (words.counts > 0)
             kept = []
@@ -190,7 +219,7 @@ def without_repeats(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 <<
                 ["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    joined = docs.join(starts, "doc_id", "left").withColumn("starts", F.coalesce("starts", F.array().cast("array<int>")))
+    joined = docs.join(stretches, "doc_id", "left")
     return joined.mapInArrow(cleaned, "doc_id long, n_words long, n_removed long, kept string")
 
 

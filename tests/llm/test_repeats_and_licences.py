@@ -82,3 +82,17 @@ def test_sorted_cells_survive_packing():
     assert repeats._unpacked(data).tolist() == np.cumsum(steps).tolist()
     assert ends[-1] == len(data)
     assert repeats._unpacked(repeats._packed(np.empty(0, np.int64))[0]).tolist() == []
+
+
+def test_common_passages_send_few_rows():
+    # 100 texts hold the same 50 windows; text 7 has the smallest id and text 9 holds another window between them.
+    ids = np.roll(np.arange(7, 107), 30)
+    prints = np.tile(np.arange(50, dtype=np.uint64), 100)
+    doc_id, at = np.repeat(ids, 50), np.tile(np.arange(50, dtype=np.int32), 100)
+    prints[(doc_id == 9) & (at == 20)] = 1000
+    rows = repeats._compared(prints, np.zeros(5000, np.uint32), doc_id, at).to_pylist()
+    assert len({(r["a"], r["b"]) for r in rows if r["known"]}) == 100
+    assert sorted((r["doc_id"], r["at"]) for r in rows if not r["known"]) == [(7, k) for k in range(50)] + [(9, 20)]
+    assert sorted((r["doc_id"], r["at"], r["known"]) for r in rows if r["known"]) == sorted(
+        [(i, 0, 50) for i in ids if i not in (7, 9)] + [(9, 0, 20), (9, 21, 29)]
+    )
