@@ -74,18 +74,21 @@ def repeated_cells(docs: DataFrame, length: int = WINDOW, max_cells: int = 1 <<
         held = 0
 
         def emit():
-            cells = np.sort(np.concatenate(found))
-            block = (cells >> np.uint64(16)).astype(np.int64)
-            cut = np.flatnonzero(np.diff(block, prepend=-1))
-            low = (cells & np.uint64(_BLOCK - 1)).astype(np.int64)
-            steps = np.diff(low, prepend=0)
+            cells = np.concatenate(found)
+            found.clear()
+            cells.sort()
+            block = (cells >> np.uint64(16)).astype(np.int32)
+            cut = np.flatnonzero(np.diff(block, prepend=np.int32(-1)))
+            low = (cells & np.uint64(_BLOCK - 1)).astype(np.int32)
+            del cells
+            steps = np.diff(low, prepend=np.int32(0))
             steps[cut] = low[cut]
             data, ends = _packed(steps)
             offsets = np.append(np.append(0, ends)[cut], len(data)).astype(np.int32)
             packed = pa.BinaryArray.from_buffers(
                 pa.binary(), len(cut), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes())]
             )
-            return pa.RecordBatch.from_arrays([pa.array(block[cut].astype(np.int32)), packed], ["block", "cells"])
+            return pa.RecordBatch.from_arrays([pa.array(block[cut]), packed], ["block", "cells"])
 
         for piece in pieces(batches):
             _, prints = _windows(Words(piece.column("text")), length)
